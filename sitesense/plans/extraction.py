@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesense.functions import columns as C
 from sitesense.functions import vocab
 from sitesense.operators.extract import EXTRACT_FIELDS, extract_from_tables
+from sitesense.operators.profile import band_counts, share_of_total
 from sitesense.operators.sequence import add_sequence_features
-from sitesense.sources.schema import validate_schema
+from sitesense.session import join_path, new_work_dir
+from sitesense.sources.schema import read_schema, schema_rows, validate_schema, write_schema
 from sitesense.sources.tables import Tables
 
 
@@ -79,18 +81,6 @@ def movement_by_activity_time(spark: SparkSession, tables_dir: str) -> DataFrame
 GPS_DELAY_BUCKETS = ("NULL", "CLAMPED", "NEGATIVE", "0-60", "61-180", "181-3600", "3601-32000")
 
 
-def _bucket_counts(spark: SparkSession, labelled: DataFrame, buckets: tuple[str, ...],
-                   column: str = "BUCKET") -> DataFrame:
-    """Row counts per bucket label with every listed bucket present (0 when
-    empty). The counts are one partial aggregate; the label list is a fixed
-    handful of rows joined on the driver-free small side."""
-    counts = labelled.groupBy(column).agg(F.count(F.lit(1)).alias("ROWS"))
-    labels = spark.createDataFrame([(b, i) for i, b in enumerate(buckets)],
-                                   f"{column} string, _ORDER int")
-    return (F.broadcast(labels).join(counts, column, "left")
-            .select(column, F.coalesce("ROWS", F.lit(0)).cast("long").alias("ROWS"), "_ORDER"))
-
-
 def gps_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per band of the clamped fix delay, with each band's share."""
     d = F.col("GPS_DELAY")
@@ -98,14 +88,7 @@ def gps_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
             .when(d <= 60, "0-60").when(d <= 180, "61-180").when(d <= 3600, "181-3600")
             .otherwise("3601-32000"))
     seq = sequence_features(spark, tables_dir).select(band.alias("BUCKET"))
-    counts = _bucket_counts(spark, seq, GPS_DELAY_BUCKETS)
-    total = F.sum("ROWS").over(_whole())
-    return counts.select("BUCKET", "ROWS", (F.col("ROWS") / total).alias("SHARE"))
-
-
-def _whole() -> Window:
-    """A window over a small, fixed-size table (a handful of bucket rows)."""
-    return Window.partitionBy(F.lit(0))
+    return share_of_total(band_counts(spark, seq, GPS_DELAY_BUCKETS))
 
 
 def wifi_share_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,3 +135,14 @@ def approx_gps_delay_quantiles(spark: SparkSession, tables_dir: str,
     return q.select(F.posexplode("Q").alias("_I", "DELAY")).select(
         F.element_at(F.array(*[F.lit(float(v)) for v in levels]), F.col("_I") + 1)
         .alias("PROBABILITY_LEVEL"), F.col("DELAY").cast("long").alias("DELAY"))
+
+
+def schema_snapshot(spark: SparkSession, tables_dir: str,
+                    snapshot_path: str | None = None) -> DataFrame:
+    """Store the measurement table's field list as JSON text (overwriting)
+    and return the stored list read back: POSITION, FIELD_NAME, FIELD_TYPE.
+    Only the plan's schema is needed; no table data is read."""
+    ext = extract_measurements(spark, tables_dir)
+    path = snapshot_path or join_path(new_work_dir(spark, "schema"), "df_extract_prediction")
+    write_schema(spark, ext.schema, path)
+    return schema_rows(spark, read_schema(spark, path))

@@ -38,17 +38,21 @@ def build_session(app_name: str = "sitesense", master: str | None = None,
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a private one only when
-    the session names none (local runs and tests)."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="sitesense-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured
+    """The shared checkpoint folder the cluster names in
+    ``spark.checkpoint.dir``. Only when the session names none (local runs,
+    tests) is a private folder created and registered."""
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    private = tempfile.mkdtemp(prefix="sitesense-ckpt-")
+    sc.setCheckpointDir(private)
+    return private
 
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
