@@ -56,8 +56,8 @@ def parse_label_time(c: ColumnOrName, zone: str = "UTC") -> Column:
 
     # Keep microseconds: the fraction is cut to six digits, never rounded,
     # so 59.9999999 s cannot spill into the next minute.
-    fraction = F.substring(F.concat(part(7), F.lit(".000000")), 1, 7)
-    seconds = F.concat(part(6), fraction).try_cast("decimal(8,6)")
+    digits = F.substring(F.concat(F.substring(part(7), 2, 9), F.lit("000000")), 1, 6)
+    seconds = F.concat(part(6), F.lit("."), digits).try_cast("decimal(8,6)")
     parsed = F.try_make_timestamp(
         part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
         part(4).try_cast("int"), part(5).try_cast("int"), seconds, F.lit(zone))
