@@ -14,12 +14,21 @@ from sitesense.operators.stats import approx_lower_medians, lower_medians
 from sitesense.operators.sampling import label_examples
 from sitesense.plans.extraction import sequence_features
 from sitesense.plans.labels import all_examples
-
-SCORING_COLUMNS = ("ID_FILE", "ID_STATE", "ACCURACY", "ACTIVITY_CONFID", "ACTIVITY_STATE_CAT",
-                   "BATT_CHARGE_CAT", "DISTANCE", "GPS_DELAY", "LAG_ACTIVITY_CAT", "LAG_LTIME",
-                   "LAG_SPEED", "LEAD_ACTIVITY_CAT", "LEAD_LTIME", "LEAD_SPEED", "LEVEL_MW", "LIGHT",
-                   "MAGNET_X", "MAGNET_Y", "MAGNET_Z", "PROXIMITY", "QUAL", "SOURCE_CAT", "SPEED",
-                   "STYPE_CAT", "TIME_DAY_CAT", "TYPE_CAT", "WEEKEND", "WIFI_CONNECTED_INT")
+from sitesense.sources.schema import validate_schema
+
+# Fields of the scoring feature table, in order.
+SCORING_FIELDS = (
+    ("ID_FILE", "bigint"), ("ID_STATE", "bigint"), ("ACCURACY", "double"),
+    ("ACTIVITY_CONFID", "int"), ("ACTIVITY_STATE_CAT", "string"), ("BATT_CHARGE_CAT", "string"),
+    ("DISTANCE", "int"), ("GPS_DELAY", "bigint"), ("LAG_ACTIVITY_CAT", "string"),
+    ("LAG_LTIME", "bigint"), ("LAG_SPEED", "double"), ("LEAD_ACTIVITY_CAT", "string"),
+    ("LEAD_LTIME", "bigint"), ("LEAD_SPEED", "double"), ("LEVEL_MW", "double"), ("LIGHT", "double"),
+    ("MAGNET_X", "double"), ("MAGNET_Y", "double"), ("MAGNET_Z", "double"),
+    ("PROXIMITY", "double"), ("QUAL", "int"), ("SOURCE_CAT", "string"), ("SPEED", "double"),
+    ("STYPE_CAT", "string"), ("TIME_DAY_CAT", "string"), ("TYPE_CAT", "string"),
+    ("WEEKEND", "int"), ("WIFI_CONNECTED_INT", "int"),
+)
+SCORING_COLUMNS = tuple(name for name, _ in SCORING_FIELDS)
 
 TRAINING_COLUMNS = ("ROW_ID", "Y", "ACCURACY", "ACTIVITY_CONFID", "ACTIVITY_STATE_CAT",
                     "BATT_CHARGE_CAT", "DISTANCE_IMPUTE", "GPS_DELAY_IMPUTE", "LAG_ACTIVITY_CAT",
@@ -35,7 +44,7 @@ def scoring_feature_rows(sequence: DataFrame) -> DataFrame:
     numeric NULL or NaN becomes -1 (the fitted medians are kept for callers
     that pass unfilled rows to the model)."""
     shared = FE.shared_features(sequence).select(*SCORING_COLUMNS)
-    return FE.fill_numeric(shared)
+    return validate_schema(FE.fill_numeric(shared), SCORING_FIELDS)
 
 
 def scoring_features(spark: SparkSession, tables_dir: str) -> DataFrame:

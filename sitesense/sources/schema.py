@@ -19,6 +19,16 @@ class SchemaMismatch(ValueError):
     """Raised when a DataFrame does not carry the expected fields."""
 
 
+_SIMPLE_TYPES = {"bigint": T.LongType, "int": T.IntegerType, "string": T.StringType,
+                 "double": T.DoubleType, "boolean": T.BooleanType, "timestamp": T.TimestampType,
+                 "date": T.DateType}
+
+
+def struct_of(fields: Iterable[tuple[str, str]]) -> T.StructType:
+    """A nullable StructType from (name, simple type name) pairs."""
+    return T.StructType([T.StructField(n, _SIMPLE_TYPES[k]()) for n, k in fields])
+
+
 def write_schema(spark: SparkSession, schema: T.StructType, path: str) -> str:
     """Store ``schema`` as one line of JSON text at ``path``, overwriting."""
     spark.createDataFrame([(schema.json(),)], "schema string") \

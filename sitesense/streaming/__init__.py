@@ -1,0 +1,2 @@
+"""Incremental processing: continuous extraction and scoring of arriving
+states, and per-file replacement of rows in stored tables."""
