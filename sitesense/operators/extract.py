@@ -76,7 +76,12 @@ def extract_measurements(states: DataFrame, files: DataFrame, gps: DataFrame,
     def side(df: DataFrame) -> DataFrame:
         return F.broadcast(df) if broadcast_children else df
 
-    base = registered_states(states, files)
+    # Hash-partition the narrow state side on the measurement key. When the
+    # child tables are large this is exactly the shuffle the sort-merge
+    # joins need (the planner reuses it for every join on these keys); when
+    # they are small enough to broadcast, it still spreads the joins over
+    # all cores instead of the scan's own partitions.
+    base = registered_states(states.repartition(*[F.col(k) for k in ("ID_FILE", "ID")]), files)
     fixes = valid_fixes(gps).select(*KEYS, "LTIME", "SOURCE", "SPEED", "ACCURACY", "LON", "LAT")
     cells = primary_cells(cell).select(*KEYS, "TYPE", "LEVEL", "QUAL", "SLOT")
     wifi_rows = wifi.select(*KEYS, F.col("ID_STATE").alias("WIFI_CONNECTED"))
