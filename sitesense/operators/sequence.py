@@ -35,8 +35,13 @@ from sitesense.functions.columns import (
 SEQUENCE_COLUMNS = ("LAG_LTIME", "LAG_SPEED", "LAG_LAT", "LAG_LON", "LAG_ACTIVITY",
                     "LEAD_LTIME", "LEAD_SPEED", "LEAD_ACTIVITY", "DISTANCE", "GPS_DELAY")
 
-# Consecutive state ids per window bucket.
-DEFAULT_BUCKET_WIDTH = 1 << 16
+# Consecutive state ids per window bucket. A bucket is one window group
+# (one task's sort), and the edge pass holds two rows per bucket of a file in
+# one task. For a file of N states with dense ids both loads are balanced
+# near a width of sqrt(N): 2^19 suits files of up to about 10^11 states,
+# keeping each window group and each file's edge list below about a million
+# rows.
+DEFAULT_BUCKET_WIDTH = 1 << 19
 
 
 def neighbours(df: DataFrame, carried: list[str], partition: str = "ID_FILE",
