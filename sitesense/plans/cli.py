@@ -1,6 +1,7 @@
 """Run one batch job from a JSON parameter file.
 
-    spark-submit --py-files sitesense.zip -m sitesense params.json
+    python -m sitesense params.json
+    spark-submit --py-files sitesense.zip sitesense/__main__.py params.json
 
 The file names the job and its inputs, for example::
 
