@@ -1,8 +1,8 @@
-"""Population stability index (PSI) between a reference and a current
+"""Population stability index (PSI) between a baseline and a current
 table, per feature.
 
 Both tables are turned into long rows (FEATURE, NUM, CAT). Numeric features
-are binned by the reference's approximate deciles (one fixed-size sketch per
+are binned by the baseline's approximate deciles (one fixed-size sketch per
 feature), categorical ones by value; NULL and NaN form their own bin. Bin
 counts are partial aggregates, so the work per task is bounded however large
 or skewed the tables are; only the per-feature bin table (features x bins
@@ -30,12 +30,12 @@ def long_format(df: DataFrame, numeric: Mapping[str, str],
     return df.select(F.inline(F.array(*items)))
 
 
-def quantile_edges(reference: DataFrame, bins: int = 10, accuracy: int = 10000) -> DataFrame:
-    """FEATURE, EDGES: the reference's inner quantile cut points per numeric
+def quantile_edges(baseline: DataFrame, bins: int = 10, accuracy: int = 10000) -> DataFrame:
+    """FEATURE, EDGES: the baseline's inner quantile cut points per numeric
     feature (distinct, ascending)."""
     probs = [i / bins for i in range(1, bins)]
     num = F.col("NUM")
-    return (reference.where(num.isNotNull() & ~F.isnan(num))
+    return (baseline.where(num.isNotNull() & ~F.isnan(num))
             .groupBy("FEATURE")
             .agg(F.array_sort(F.array_distinct(F.percentile_approx(num, probs, accuracy)))
                  .alias("EDGES")))
@@ -54,27 +54,27 @@ def binned(long_rows: DataFrame, edges: DataFrame) -> DataFrame:
             .select("FEATURE", bin_.alias("BIN")))
 
 
-def psi_from_bins(reference_bins: DataFrame, current_bins: DataFrame,
+def psi_from_bins(baseline_bins: DataFrame, current_bins: DataFrame,
                   epsilon: float = 1e-4) -> DataFrame:
-    """FEATURE, PSI, REFERENCE_ROWS, CURRENT_ROWS from binned rows.
-    PSI = sum over bins of (q - p) * ln(q / p), with p and q the reference and
+    """FEATURE, PSI, BASELINE_ROWS, CURRENT_ROWS from binned rows.
+    PSI = sum over bins of (q - p) * ln(q / p), with p and q the baseline and
     current shares floored at ``epsilon`` so empty bins stay finite."""
-    r = reference_bins.groupBy("FEATURE", "BIN").agg(F.count(F.lit(1)).alias("_R"))
+    r = baseline_bins.groupBy("FEATURE", "BIN").agg(F.count(F.lit(1)).alias("_R"))
     c = current_bins.groupBy("FEATURE", "BIN").agg(F.count(F.lit(1)).alias("_C"))
     per_feature = Window.partitionBy("FEATURE")
     both = (r.join(c, ["FEATURE", "BIN"], "full")
             .fillna(0, subset=["_R", "_C"])
             .withColumn("_RT", F.sum("_R").over(per_feature))
             .withColumn("_CT", F.sum("_C").over(per_feature)))
-    p = F.greatest(F.col("_R") / F.col("_RT"), F.lit(epsilon))
-    q = F.greatest(F.col("_C") / F.col("_CT"), F.lit(epsilon))
+    p = F.greatest(F.coalesce(F.try_divide("_R", "_RT"), F.lit(0.0)), F.lit(epsilon))
+    q = F.greatest(F.coalesce(F.try_divide("_C", "_CT"), F.lit(0.0)), F.lit(epsilon))
     return (both.groupBy("FEATURE")
             .agg(F.sum((q - p) * F.log(q / p)).alias("PSI"),
-                 F.first("_RT").alias("REFERENCE_ROWS"), F.first("_CT").alias("CURRENT_ROWS")))
+                 F.first("_RT").alias("BASELINE_ROWS"), F.first("_CT").alias("CURRENT_ROWS")))
 
 
-def population_stability(reference: DataFrame, current: DataFrame, bins: int = 10,
+def population_stability(baseline: DataFrame, current: DataFrame, bins: int = 10,
                          epsilon: float = 1e-4, accuracy: int = 10000) -> DataFrame:
     """PSI per feature of two long-format tables (see :func:`long_format`)."""
-    edges = quantile_edges(reference, bins, accuracy)
-    return psi_from_bins(binned(reference, edges), binned(current, edges), epsilon)
+    edges = quantile_edges(baseline, bins, accuracy)
+    return psi_from_bins(binned(baseline, edges), binned(current, edges), epsilon)

@@ -27,8 +27,8 @@ def feature_drift_report(spark: SparkSession, tables_dir: str, bins: int = 10) -
     """Per model input: PSI between the training features of all labelled
     rows and the scoring features of all extracted measurements, the row
     counts of both, and DRIFT when PSI reaches the threshold."""
-    reference = long_format(training_features(spark, tables_dir), *input_columns(True))
+    baseline = long_format(training_features(spark, tables_dir), *input_columns(True))
     current = long_format(scoring_features(spark, tables_dir), *input_columns(False))
-    return (population_stability(reference, current, bins)
+    return (population_stability(baseline, current, bins)
             .withColumn("DRIFT", F.col("PSI") >= DRIFT_THRESHOLD)
             .orderBy(F.col("PSI").desc(), "FEATURE"))

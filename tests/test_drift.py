@@ -43,7 +43,7 @@ def test_psi_matches_brute_force(spark):
                         ["NULL" if k is None else "=" + k for _, k in cur])
     assert got["x"].PSI == pytest.approx(want_x, rel=1e-9)
     assert got["k"].PSI == pytest.approx(want_k, rel=1e-9)
-    assert got["x"].REFERENCE_ROWS == 800 and got["x"].CURRENT_ROWS == 500
+    assert got["x"].BASELINE_ROWS == 800 and got["x"].CURRENT_ROWS == 500
 
 
 def test_identical_tables_have_zero_psi(spark):
