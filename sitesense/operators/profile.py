@@ -30,7 +30,8 @@ def band_counts(spark: SparkSession, labelled: DataFrame, bands: Sequence[str],
 def share_of_total(df: DataFrame, count: str = "ROWS", name: str = "SHARE") -> DataFrame:
     """Add ``count / sum(count)``. Only for small result tables (one row per
     band or group): the total is a window over the whole table."""
-    return df.withColumn(name, F.col(count) / F.sum(count).over(Window.partitionBy(F.lit(0))))
+    total = F.sum(count).over(Window.partitionBy(F.lit(0)))
+    return df.withColumn(name, F.try_divide(F.col(count).cast("double"), total))
 
 
 def null_counts(df: DataFrame, table_name: str) -> DataFrame:
