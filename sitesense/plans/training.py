@@ -37,7 +37,7 @@ from sitesense.plans.features import (
     training_rows,
 )
 from sitesense.plans.labels import TRAINING_EXTRACT_FIELDS, balanced_training_set
-from sitesense.session import join_path, new_work_dir
+from sitesense.session import checkpoint_dir, join_path, new_work_dir
 from sitesense.sources.schema import validate_schema
 from sitesense.sources.tables import write_table
 
@@ -85,6 +85,8 @@ def run_training(spark: SparkSession, tables_dir: str, output_dir: str | None =
     20% part -> save the best model by ``metric`` (ties to 'gbt')."""
     if metric not in METRIC_NAMES:
         raise ValueError(f"metric must be one of {METRIC_NAMES}")
+    # Boosted trees checkpoint their working state into the shared folder.
+    checkpoint_dir(spark)
     out = output_dir or new_work_dir(spark, "training")
     extract_path = write_table(balanced_training_set(spark, tables_dir, sample_seed),
                                join_path(out, "df_extract_training"))
@@ -193,6 +195,7 @@ def feature_importance(spark: SparkSession, tables_dir: str, output_dir: str | N
 
 def _fit_on_training_features(spark: SparkSession, tables_dir: str, kind: str,
                               output_dir: str | None, seed: int) -> DataFrame:
+    checkpoint_dir(spark)
     out = output_dir or new_work_dir(spark, f"train-{kind}")
     prepared = training_rows(spark, tables_dir)
     state = fit_feature_state(prepared)
@@ -234,6 +237,7 @@ def run_tuning(spark: SparkSession, tables_dir: str, kind: str, output_dir: str
                seed: int = MD.MODEL_SEED) -> tuple[list[tuple], dict]:
     """Cross-validate ``kind`` over its grid on the 80% training part of the
     training features, refit the best point on that part and save it."""
+    checkpoint_dir(spark)
     out = output_dir or new_work_dir(spark, f"tune-{kind}")
     prepared = training_rows(spark, tables_dir)
     state = fit_feature_state(prepared)
