@@ -21,6 +21,7 @@ from sitesense.operators.profile import (
     repeated_rows,
 )
 from sitesense.operators.sequence import neighbours
+from sitesense.session import join_path, new_work_dir
 from sitesense.sources.schema import SchemaMismatch
 from sitesense.sources.tables import (
     CHILD_TABLES,
@@ -66,13 +67,12 @@ def orphan_states(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_state_quarantine(spark: SparkSession, tables_dir: str,
                             output_path: str | None = None) -> DataFrame:
-    """States of unregistered files, written to ``output_path`` (overwriting)
-    when one is given."""
-    out = orphan_states(spark, tables_dir)
-    if output_path:
-        write_table(out, output_path)
-        return spark.read.parquet(output_path)
-    return out
+    """States of unregistered files, written to their own table at
+    ``output_path`` (a fresh work folder by default), overwriting; returns
+    the stored table."""
+    path = output_path or join_path(new_work_dir(spark, "quarantine"), "df_orphan_states")
+    write_table(orphan_states(spark, tables_dir), path)
+    return spark.read.parquet(path)
 
 
 def invalid_fix_report(spark: SparkSession, tables_dir: str) -> DataFrame:
