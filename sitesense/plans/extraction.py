@@ -26,11 +26,27 @@ def sequence_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return add_sequence_features(extract_measurements(spark, tables_dir))
 
 
+# Extraction columns the neighbour features are computed from.
+NEIGHBOUR_INPUTS = ("ID_FILE", "ID_STATE", "STIME_SEC", "LTIME_SEC", "SPEED", "LAT", "LON",
+                    "ACTIVITY_STATE")
+
+
+def narrow_sequence_features(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
+    """Neighbour features over only the extraction columns a report needs.
+
+    The neighbour window shares one shuffle between its two branches by
+    carrying every input column through both; projecting first keeps that
+    set (and so the columns read from storage) to what the report uses. The
+    child joins still run, on their keys, because they multiply rows."""
+    ext = extract_measurements(spark, tables_dir)
+    return add_sequence_features(ext.select(*dict.fromkeys([*NEIGHBOUR_INPUTS, *extra])))
+
+
 def first_moving_fixes(spark: SparkSession, tables_dir: str, limit: int = 50) -> DataFrame:
     """The earliest ``limit`` measurements that moved since their previous
     fresh fix. ``orderBy(...).limit(n)`` plans as a distributed top-k: each
     partition keeps its own n best rows and only those reach the final merge."""
-    seq = sequence_features(spark, tables_dir)
+    seq = narrow_sequence_features(spark, tables_dir)
     return (seq.where(F.col("DISTANCE") > 0)
             .orderBy(F.col("STIME_SEC").asc_nulls_last(), F.col("LTIME_SEC").asc_nulls_last(),
                      F.col("ID_FILE").asc_nulls_last(), F.col("ID_STATE").asc_nulls_last())
@@ -64,7 +80,7 @@ def fixed_dummies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def movement_by_activity_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements and distance moved per activity and time of day."""
-    seq = sequence_features(spark, tables_dir)
+    seq = narrow_sequence_features(spark, tables_dir)
     return (seq.select(C.restrict_category("ACTIVITY_STATE", vocab.ACTIVITY)
                        .alias("ACTIVITY_STATE_CAT"),
                        C.time_of_day("STIME_SEC", null_value=vocab.UNKNOWN).alias("TIME_DAY"),
@@ -87,7 +103,7 @@ def gps_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     band = (F.when(d.isNull(), "NULL").when(d == -32000, "CLAMPED").when(d < 0, "NEGATIVE")
             .when(d <= 60, "0-60").when(d <= 180, "61-180").when(d <= 3600, "181-3600")
             .otherwise("3601-32000"))
-    seq = sequence_features(spark, tables_dir).select(band.alias("BUCKET"))
+    seq = narrow_sequence_features(spark, tables_dir).select(band.alias("BUCKET"))
     return share_of_total(band_counts(spark, seq, GPS_DELAY_BUCKETS))
 
 
@@ -114,7 +130,7 @@ def speed_by_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def neighbour_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: rows that get previous/next fix and activity features."""
-    seq = sequence_features(spark, tables_dir)
+    seq = narrow_sequence_features(spark, tables_dir)
     return seq.groupBy("ID_FILE").agg(
         F.count(F.lit(1)).alias("ROWS"), F.count("LAG_LTIME").alias("LAG_FIX_ROWS"),
         F.count("LEAD_LTIME").alias("LEAD_FIX_ROWS"),
@@ -130,7 +146,7 @@ def approx_gps_delay_quantiles(spark: SparkSession, tables_dir: str,
     """Approximate quantiles of the clamped fix delay. ``percentile_approx``
     merges fixed-size sketches, so memory stays bounded at any scale; the
     rank error is at most 1/accuracy of the row count."""
-    seq = sequence_features(spark, tables_dir)
+    seq = narrow_sequence_features(spark, tables_dir)
     q = seq.agg(F.percentile_approx("GPS_DELAY", list(levels), accuracy).alias("Q"))
     return q.select(F.posexplode("Q").alias("_I", "DELAY")).select(
         F.element_at(F.array(*[F.lit(float(v)) for v in levels]), F.col("_I") + 1)

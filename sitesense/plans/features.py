@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sitesense.operators import features as FE
 from sitesense.operators.stats import approx_lower_medians, lower_medians
 from sitesense.operators.sampling import label_examples
-from sitesense.plans.extraction import sequence_features
+from sitesense.plans.extraction import narrow_sequence_features
 from sitesense.plans.labels import all_examples
 from sitesense.sources.schema import validate_schema
 
@@ -47,9 +47,16 @@ def scoring_feature_rows(sequence: DataFrame) -> DataFrame:
     return validate_schema(FE.fill_numeric(shared), SCORING_FIELDS)
 
 
+# Extraction columns the scoring inputs are derived from, besides the
+# neighbour inputs.
+SCORING_INPUTS = ("ACCURACY", "ACTIVITY_CONFID", "STYPE", "TYPE", "SOURCE", "BATT_CHARGE",
+                  "LEVEL", "QUAL", "LIGHT", "MAGNET_X", "MAGNET_Y", "MAGNET_Z", "PROXIMITY",
+                  "WIFI_CONNECTED_INT")
+
+
 def scoring_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 26 model inputs (plus keys) of every extracted measurement."""
-    return scoring_feature_rows(sequence_features(spark, tables_dir))
+    return scoring_feature_rows(narrow_sequence_features(spark, tables_dir, *SCORING_INPUTS))
 
 
 def prepared_training_rows(labelled: DataFrame) -> DataFrame:

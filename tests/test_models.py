@@ -9,7 +9,7 @@ from conftest import data_dir
 from pyspark.sql import functions as F
 
 from sitesense.operators import models as MD
-from sitesense.plans import features, scoring, training
+from sitesense.plans import extraction, features, scoring, training
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +49,7 @@ def test_scoring_covers_every_measurement_once(spark, trained):
     path = data_dir("sf0.01")
     res = scoring.run_scoring(spark, path, trained.model_path)
     pred = res.predictions
-    ext = features.sequence_features(spark, path)
+    ext = extraction.extract_measurements(spark, path)
     assert sorted(pred.select("ID_FILE", "ID_STATE").collect()) == \
         sorted(ext.select("ID_FILE", "ID_STATE").collect())
     bad = pred.where((F.abs(F.col("PROBABILITY")[0] + F.col("PROBABILITY")[1] - 1) > 1e-9)
