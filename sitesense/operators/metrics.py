@@ -171,3 +171,16 @@ def score_bins(spark: SparkSession, df: DataFrame, score: Column, bins: int = 10
         .withColumn("BIN", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     return (grid.join(counts, [*group, "BIN"], "left")
             .select(*group, "BIN", F.coalesce("ROWS", F.lit(0)).cast("long").alias("ROWS")))
+
+
+def calibration(df: DataFrame, score: Column, label: str = "Y", bins: int = 10,
+                group: str = "MODEL") -> DataFrame:
+    """Per group and score bin that occurs: ROWS, MEAN_SCORE, OUTDOOR_RATE
+    (share of label 1) and GAP = MEAN_SCORE - OUTDOOR_RATE. One partial
+    aggregate."""
+    b = F.least(F.floor(score * bins), F.lit(bins - 1)).cast("int")
+    return (df.select(group, b.alias("BIN"), score.alias("_S"), F.col(label).alias("_Y"))
+            .groupBy(group, "BIN")
+            .agg(F.count(F.lit(1)).alias("ROWS"), F.avg("_S").alias("MEAN_SCORE"),
+                 F.avg(F.col("_Y").cast("double")).alias("OUTDOOR_RATE"))
+            .withColumn("GAP", F.col("MEAN_SCORE") - F.col("OUTDOOR_RATE")))

@@ -61,3 +61,10 @@ def binned_roc_curve(spark: SparkSession, tables_dir: str, bins: int = 1000) ->
 def score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per model, true class and outdoor-score tenth."""
     return M.score_bins(spark, holdout_scores(spark, tables_dir), outdoor_score())
+
+
+def calibration_table(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    """Per model and outdoor-score bin (tenths, a score of 1 in the top bin):
+    rows, mean outdoor score, observed outdoor rate and their gap. A
+    calibrated model has mean score close to the observed rate in every bin."""
+    return M.calibration(holdout_scores(spark, tables_dir), outdoor_score(), bins=bins)
