@@ -146,9 +146,13 @@ def null_outlier(c: ColumnOrName, limit: float = MAGNET_LIMIT) -> Column:
     return F.when(F.abs(_col(c)) < limit, _col(c))
 
 
-def binary_label(c: ColumnOrName, indoor: Iterable[str] = INDOOR_LABELS) -> Column:
-    """0 for an indoor label, 1 for anything else, NULL included."""
-    return F.when(_col(c).isin(*indoor), F.lit(0)).otherwise(F.lit(1)).cast("int")
+def binary_label(c: ColumnOrName, indoor: Iterable[str] = INDOOR_LABELS,
+                 values: tuple = (0, 1)) -> Column:
+    """``values[0]`` (default 0) for an indoor label, ``values[1]`` (default
+    1) for anything else, NULL included. ``values=("i", "o")`` gives the
+    letter coding instead of the integer class."""
+    out = F.when(_col(c).isin(*indoor), F.lit(values[0])).otherwise(F.lit(values[1]))
+    return out.cast("int") if values == (0, 1) else out
 
 
 def restrict_category(c: ColumnOrName, vocabulary: Iterable[str],

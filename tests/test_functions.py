@@ -85,6 +85,7 @@ def test_binary_label(spark):
     labels = ["METRO", "INDOOR", "i", "o", "v", None, "METRO ", "indoor"]
     df = spark.createDataFrame([(x,) for x in labels], "l string")
     assert values(df, C.binary_label("l")) == [0, 0, 0, 1, 1, 1, 1, 1]
+    assert values(df, C.binary_label("l", values=("i", "o"))) == list("iiiooooo")
 
 
 def test_restrict_category_is_exact(spark):
