@@ -1,15 +1,16 @@
 """Extraction: join the seven raw telemetry tables into one measurement table.
 
-Plan shape. All child joins use the same key order ``(ID_FILE, ID_STATE)``,
-so each side is hash-partitioned once and the joined result keeps that
-partitioning for the next join: one shuffle per table, no re-shuffle between
-joins. The measurement key is close to unique, so these shuffles are even
-even when one upload file holds a large share of all states. The file
-registry check is a left-semi join on ``ID_FILE`` applied to the narrow state
-table first; adaptive execution broadcasts the registry when it is small and
-splits the skewed partition of a hot file otherwise. No join is hinted:
-child tables grow with the measurements, so their size is left to the
-planner's statistics.
+Plan shape. The state table is hash-partitioned once on the measurement key
+``(ID_FILE, ID_STATE)``, and every child join uses the same key order, so the
+joined result keeps that partitioning from join to join: each child table is
+shuffled once and the state side is never re-shuffled between the joins. The
+key is close to unique, so these shuffles stay even when one upload file
+holds a large share of all states. The file registry check is a left-semi
+join on ``ID_FILE`` on the narrow state table, which the optimizer places
+before the key partitioning: it is a broadcast join when the registry is
+small; otherwise it shuffles by file and adaptive execution splits a hot
+file's partition. No join is hinted: child tables grow with the
+measurements, so their size is left to the planner's statistics.
 """
 
 from __future__ import annotations
