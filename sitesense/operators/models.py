@@ -102,6 +102,21 @@ def top_importances(model, names: Sequence[str], top: int = 10) -> list[tuple[in
     return [(r + 1, names[i], float(imp[i])) for r, i in enumerate(order)]
 
 
+# Rows per partition for tree fitting. Each tree level is one Spark job over
+# every partition, so small inputs spread over many partitions pay task
+# overhead for nothing, which dominates when many fits run at once.
+ROWS_PER_FIT_PARTITION = 250_000
+
+
+def size_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION
+                    ) -> DataFrame:
+    """Coalesce ``df`` to about one partition per ``rows_per_partition``
+    rows when it has more partitions than that; larger inputs keep their
+    partitioning. Costs one count."""
+    wanted = max(1, -(-df.count() // rows_per_partition))
+    return df.coalesce(wanted) if df.rdd.getNumPartitions() > wanted else df
+
+
 def param_grid(estimator, grid: Sequence[tuple[str, Sequence]]) -> list[dict]:
     """Spark parameter maps of a grid, first parameter varying slowest."""
     builder = ParamGridBuilder()
@@ -127,6 +142,7 @@ def cross_validate(train: DataFrame, kind: str, grid: Sequence[tuple[str, Sequen
     with the point's values and its mean fold metric."""
     est = classifier(kind, seed)
     maps = param_grid(est, grid)
+    train = size_partitions(train)
     cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=label_auc_evaluator(),
                         numFolds=folds, foldCol=fold_col, parallelism=parallelism, seed=seed)
     fitted = cv.fit(train)

@@ -98,7 +98,7 @@ def run_training(spark: SparkSession, tables_dir: str, output_dir: str | None =
     stages = state.stages(prepared)
     train, test, n_train, n_test = _split(prepared, split_seed)
     features = PipelineModel(stages)
-    x_train = features.transform(train)
+    x_train = MD.size_partitions(features.transform(train))
 
     candidates: dict[str, PipelineModel] = {}
     tuned: dict[str, object] = {}
@@ -200,7 +200,8 @@ def _fit_on_training_features(spark: SparkSession, tables_dir: str, kind: str,
     prepared = training_rows(spark, tables_dir)
     state = fit_feature_state(prepared)
     stages = state.stages(prepared)
-    fitted = MD.classifier(kind, seed).fit(PipelineModel(stages).transform(prepared))
+    fitted = MD.classifier(kind, seed).fit(
+        MD.size_partitions(PipelineModel(stages).transform(prepared)))
     model = MD.with_classifier(stages, fitted)
     MD.save_model(model, join_path(out, "model"))
     n_trees, depth = MD.tree_summary(fitted)
