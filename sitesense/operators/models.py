@@ -142,7 +142,10 @@ def cross_validate(train: DataFrame, kind: str, grid: Sequence[tuple[str, Sequen
     with the point's values and its mean fold metric."""
     est = classifier(kind, seed)
     maps = param_grid(est, grid)
-    train = size_partitions(train)
+    if kind == "gbt":
+        # A boosting round fits one small tree per level job; a forest level
+        # carries all its trees and gains from parallel partitions.
+        train = size_partitions(train)
     cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=label_auc_evaluator(),
                         numFolds=folds, foldCol=fold_col, parallelism=parallelism, seed=seed)
     fitted = cv.fit(train)
