@@ -106,14 +106,25 @@ def lower_medians(df: DataFrame, cols: Sequence[str], direct_limit: int = 200000
             if i in answer:
                 del state[i]
 
-    # Rank the few remaining candidates of each column directly.
-    parts = [values.where(inside(i, lo, hi))
-             .select(F.lit(i).alias("_I"), F.col(f"v{i}").alias("_V"), F.lit(r).alias("_R"))
-             for i, (lo, hi, r, _) in state.items()]
-    if parts:
-        cand = parts[0]
-        for p in parts[1:]:
-            cand = cand.unionByName(p)
+    # Rank the few remaining candidates of each column directly, from one
+    # scan: every row is unpacked into (column, value) pairs and only the
+    # pairs inside their column's open interval are kept.
+    if state:
+        pairs = F.inline(F.array(*[F.struct(F.lit(i).alias("_I"), F.col(f"v{i}").alias("_V"))
+                                   for i in state]))
+        keep = None
+        rank = None
+        for i, (lo, hi, r, _) in state.items():
+            v = F.col("_V")
+            cond = (F.col("_I") == i) & v.isNotNull()
+            if lo is not None:
+                cond = cond & (v > F.lit(lo))
+            if hi is not None:
+                cond = cond & (v < F.lit(hi))
+            keep = cond if keep is None else keep | cond
+            rank = (F.when(F.col("_I") == i, F.lit(r)) if rank is None
+                    else rank.when(F.col("_I") == i, F.lit(r)))
+        cand = values.select(pairs).where(keep).withColumn("_R", rank)
         w = Window.partitionBy("_I").orderBy("_V")
         for row in (cand.withColumn("_K", F.row_number().over(w))
                     .where(F.col("_K") == F.col("_R")).select("_I", "_V").collect()):
