@@ -76,14 +76,14 @@ def fill_numeric(df: DataFrame, value: int = FILL_VALUE,
 
 def category_frequencies(df: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """COLUMN_NAME, CAT_VALUE, ROWS, CAT_INDEX for every ``<col>_CAT`` value:
-    index 0 is the most frequent, ties ordered by value. The counts are one
-    partial aggregate per column; the result has one row per category value
-    (bounded by the vocabularies)."""
-    parts = [df.groupBy(F.col(f"{c}_CAT").alias("CAT_VALUE")).agg(F.count(F.lit(1)).alias("ROWS"))
-             .select(F.lit(f"{c}_CAT").alias("COLUMN_NAME"), "CAT_VALUE", "ROWS") for c in cols]
-    freq = parts[0]
-    for p in parts[1:]:
-        freq = freq.unionByName(p)
+    index 0 is the most frequent, ties ordered by value. One scan: each row
+    is unpacked into (column, value) pairs that a single partial-then-final
+    count sums; the result has one row per category value (bounded by the
+    vocabularies)."""
+    pairs = F.inline(F.array(*[F.struct(F.lit(f"{c}_CAT").alias("COLUMN_NAME"),
+                                        F.col(f"{c}_CAT").alias("CAT_VALUE")) for c in cols]))
+    freq = (df.select(pairs).groupBy("COLUMN_NAME", "CAT_VALUE")
+            .agg(F.count(F.lit(1)).alias("ROWS")))
     w = Window.partitionBy("COLUMN_NAME").orderBy(F.col("ROWS").desc(), F.col("CAT_VALUE").asc())
     return freq.withColumn("CAT_INDEX", (F.row_number().over(w) - 1).cast("int"))
 
