@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import read_table, texts_of
+from .common import read_table, stored, texts_of
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -88,16 +88,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     places = docs.select("doc_id", F.posexplode(cut).alias("nth", "window")).select(
         "doc_id", (F.col("nth") * step).alias("place"), F.xxhash64("window").alias("hash"))
     keys = windows.select("item_id", "at", F.xxhash64("window").alias("hash"))
-    hits = places.join(keys, "hash").select("doc_id", "item_id", (F.col("place") - F.col("at")).alias("begin")).distinct()
+    hits = stored(places.join(keys, "hash").select(
+        "doc_id", "item_id", (F.col("place") - F.col("at")).alias("begin")).distinct(), "leak-places")
     return verified(docs, hits, windows.select("item_id", "item").distinct(), similarity)
 
 
 def verified(docs: DataFrame, hits: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
     """Compare each item with the document's words at the place of the hit."""
-    near = (hits.join(items, "item_id").join(docs, "doc_id")
-            .withColumn("words", F.split(typed_words(F.col("text")), " ")).drop("text")
-            .withColumn("item", F.split("item", " "))
-            .withColumn("size", F.size("item")))
+    # Stored, or else the text would be cut into words again for every word compared.
+    texts = docs.join(hits.select("doc_id").distinct(), "doc_id", "left_semi")
+    words = stored(texts.select("doc_id", F.split(typed_words(F.col("text")), " ").alias("words")), "leak-words")
+    near = (hits.join(items, "item_id").join(words, "doc_id")
+            .withColumn("item", F.split("item", " ")).withColumn("size", F.size("item")))
     low = F.greatest(F.col("begin") - MARGIN, F.lit(0))
     around = F.slice("words", (low + 1).cast("int"), (F.col("begin") + F.col("size") + MARGIN - low).cast("int"))
     plain = lambda words: F.split(template(F.array_join(words, " ")), " ")
