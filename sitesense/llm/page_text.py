@@ -159,10 +159,16 @@ def is_boilerplate(slot: str) -> bool:
     return False
 
 
+def in_article(slot: str) -> bool:
+    """Whether a slot lies in an article or main element."""
+    return any(label.partition(".")[0] in ARTICLE for label in slot.split("/"))
+
+
 def article_slots(wrapper: list[tuple], pages: int) -> list[str]:
     """The wrapper's slots that articles fill: outside boilerplate, and without texts
-    that all pages share, unless all of the pages' texts are the same."""
-    fixed = {group[0][0] for group in wrapper if group[3] is not None}
+    that all pages share, unless all of the pages' texts are the same. What lies in an
+    article or main element stays in any case."""
+    fixed = {group[0][0] for group in wrapper if group[3] is not None and not in_article(group[0][0])}
     slots = {slot for group in wrapper for slot in group[0] if not is_boilerplate(slot)}
     return sorted(slots - fixed if pages >= TEMPLATE_PAGES and slots - fixed else slots)
 
@@ -171,7 +177,7 @@ def article_text(page: str, slots: set[str]) -> str:
     """The page's blocks in article slots, joined by blanks. Where some of them lie in
     an article or main element, only those count."""
     found = [(slot, text) for slot, text in blocks(page) if slot in slots]
-    marked = [text for slot, text in found if any(label.partition(".")[0] in ARTICLE for label in slot.split("/"))]
+    marked = [text for slot, text in found if in_article(slot)]
     return " ".join(marked or [text for _, text in found])
 
 
