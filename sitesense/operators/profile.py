@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 def band_counts(spark: SparkSession, labelled: DataFrame, bands: Sequence[str],
                 column: str = "BUCKET", count_name: str = "ROWS") -> DataFrame:
     """Rows per band label, every band of ``bands`` listed (0 when empty), in
-    the order of ``bands``. The band list is a literal table of a handful of
-    rows, so broadcasting it is safe."""
+    the order of ``bands``."""
     counts = labelled.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
     names = spark.createDataFrame([(b, i) for i, b in enumerate(bands)],
                                   f"{column} string, _ORDER int")
-    return (F.broadcast(names).join(counts, column, "left")
+    return (names.join(counts, column, "left")
             .select(column, F.coalesce(count_name, F.lit(0)).cast("long").alias(count_name),
                     "_ORDER")
             .orderBy("_ORDER").drop("_ORDER"))

@@ -50,6 +50,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     private = tempfile.mkdtemp(prefix="sitesense-ckpt-")
     sc.setCheckpointDir(private)
     return private
