@@ -3,6 +3,8 @@ and enlarged training sets, and the reproducible train/test assignment."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,14 +55,15 @@ def distinct_rows(spark: SparkSession, tables_dir: str, table: str = "geo_labele
 
 
 def label_time_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per labelled table: rows, NULL times and unreadable time texts."""
-    ex = all_examples(spark, tables_dir, "SOURCE_TABLE")
-    parsed = parse_label_time("STIME")
-    return (ex.groupBy(F.col("SOURCE_TABLE").alias("TABLE_NAME"))
-            .agg(F.count(F.lit(1)).alias("ROWS"),
-                 F.count_if(F.col("STIME").isNull()).alias("NULL_TIMES"),
-                 F.count_if(F.col("STIME").isNotNull() & parsed.isNull())
-                 .alias("UNPARSEABLE_TIMES")))
+    """Per labelled table, empty ones included: rows, NULL times and
+    unreadable time texts."""
+    unreadable = F.col("STIME").isNotNull() & parse_label_time("STIME").isNull()
+    counts = [table.agg(F.count(F.lit(1)).alias("ROWS"),
+                        F.count_if(F.col("STIME").isNull()).alias("NULL_TIMES"),
+                        F.count_if(unreadable).alias("UNPARSEABLE_TIMES"))
+              .select(F.lit(name).alias("TABLE_NAME"), "*")
+              for name, table in Tables(spark, tables_dir).labelled_set().items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def label_time_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

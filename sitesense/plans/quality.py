@@ -255,7 +255,7 @@ def cell_slot_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_state = t.raw("qd_state_cell").groupBy(*KEYS).agg(
         F.max((slot == 0).cast("int")).alias("_S0"), F.max((slot == 1).cast("int")).alias("_S1"),
         F.max(F.coalesce(~slot.isin(0, 1), F.lit(True)).cast("int")).alias("_SX"))
-    pattern = (F.when(F.col("_S0").isNull(), "NONE").when(F.col("_SX") == 1, "OTHER")
+    pattern = (F.when(F.col("_SX").isNull(), "NONE").when(F.col("_SX") == 1, "OTHER")
                .when((F.col("_S0") == 1) & (F.col("_S1") == 1), "SLOT0_AND_1")
                .when(F.col("_S0") == 1, "SLOT0_ONLY").otherwise("SLOT1_ONLY"))
     labelled = st.join(per_state, KEYS, "left").select(pattern.alias("PATTERN"))
