@@ -102,19 +102,16 @@ def top_importances(model, names: Sequence[str], top: int = 10) -> list[tuple[in
     return [(r + 1, names[i], float(imp[i])) for r, i in enumerate(order)]
 
 
-# Rows per partition for tree fitting. Each tree level is one Spark job over
-# every partition, so small inputs spread over many partitions pay task
-# overhead for nothing, which dominates when many fits run at once.
-ROWS_PER_FIT_PARTITION = 250_000
+# Partitions of the rows that trees are fitted on. Each tree level is one Spark
+# job over all of them, so a large training set needs more, a small one few.
+FIT_PARTITIONS = 8
 
 
-def size_partitions(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION
-                    ) -> DataFrame:
-    """Coalesce ``df`` to about one partition per ``rows_per_partition``
-    rows when it has more partitions than that; larger inputs keep their
-    partitioning. Costs one count."""
-    wanted = max(1, -(-df.count() // rows_per_partition))
-    return df.coalesce(wanted) if df.rdd.getNumPartitions() > wanted else df
+def fixed_layout(df: DataFrame, partitions: int = FIT_PARTITIONS, key: str = "ROW_ID") -> DataFrame:
+    """Deal the rows over ``partitions`` by their key and sort them there. Tree
+    fitting samples and sums rows by partition, so the fitted trees depend on this
+    layout; with a fixed one they are the same however the input was stored."""
+    return df.repartition(partitions, key).sortWithinPartitions(key)
 
 
 def param_grid(estimator, grid: Sequence[tuple[str, Sequence]]) -> list[dict]:
@@ -142,10 +139,7 @@ def cross_validate(train: DataFrame, kind: str, grid: Sequence[tuple[str, Sequen
     with the point's values and its mean fold metric."""
     est = classifier(kind, seed)
     maps = param_grid(est, grid)
-    if kind == "gbt":
-        # A boosting round fits one small tree per level job; a forest level
-        # carries all its trees and gains from parallel partitions.
-        train = size_partitions(train)
+    train = fixed_layout(train.select("ROW_ID", LABEL_COL, FEATURES_COL, fold_col))
     cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=label_auc_evaluator(),
                         numFolds=folds, foldCol=fold_col, parallelism=parallelism, seed=seed)
     fitted = cv.fit(train)

@@ -98,7 +98,7 @@ def run_training(spark: SparkSession, tables_dir: str, output_dir: str | None =
     stages = state.stages(prepared)
     train, test, n_train, n_test = _split(prepared, split_seed)
     features = PipelineModel(stages)
-    x_train = features.transform(train)
+    x_train = MD.fixed_layout(features.transform(train).select("ROW_ID", MD.LABEL_COL, MD.FEATURES_COL))
 
     candidates: dict[str, PipelineModel] = {}
     tuned: dict[str, object] = {}
@@ -111,8 +111,7 @@ def run_training(spark: SparkSession, tables_dir: str, output_dir: str | None =
             best = MD.classifier(kind, model_seed, **{k: v for k, v in tuned.items()
                                                      if k != "metric"}).fit(x_train)
         else:
-            fit_input = MD.size_partitions(x_train) if kind == "gbt" else x_train
-            best = MD.classifier(kind, model_seed).fit(fit_input)
+            best = MD.classifier(kind, model_seed).fit(x_train)
         candidates[kind] = MD.with_classifier(stages, best)
 
     preds = None
@@ -201,9 +200,9 @@ def _fit_on_training_features(spark: SparkSession, tables_dir: str, kind: str,
     prepared = training_rows(spark, tables_dir)
     state = fit_feature_state(prepared)
     stages = state.stages(prepared)
-    assembled = PipelineModel(stages).transform(prepared)
-    fitted = MD.classifier(kind, seed).fit(
-        MD.size_partitions(assembled) if kind == "gbt" else assembled)
+    assembled = MD.fixed_layout(
+        PipelineModel(stages).transform(prepared).select("ROW_ID", MD.LABEL_COL, MD.FEATURES_COL))
+    fitted = MD.classifier(kind, seed).fit(assembled)
     model = MD.with_classifier(stages, fitted)
     MD.save_model(model, join_path(out, "model"))
     n_trees, depth = MD.tree_summary(fitted)
