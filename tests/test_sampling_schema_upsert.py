@@ -19,6 +19,7 @@ from sitesense.sources.schema import (
     validate_schema,
     write_schema,
 )
+from sitesense.streaming import upsert
 from sitesense.streaming.upsert import read_bucketed, replace_files, write_bucketed
 
 
@@ -79,17 +80,49 @@ def test_schema_snapshot_roundtrip(spark):
 
 
 def test_replace_files(spark):
-    folder = tempfile.mkdtemp(prefix="upsert-")
-    table = os.path.join(folder, "t")
+    table = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
     old = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (3, "d")], "ID_FILE long, V string")
     write_bucketed(old, table, buckets=2)
     new = spark.createDataFrame([(1, "x"), (4, "y")], "ID_FILE long, V string")
-    for _ in range(2):
-        out = replace_files(spark, table, [1, 3, 4], new, buckets=2,
-                            staging_dir=tempfile.mkdtemp(dir=folder))
+    # The stored bucket count holds, whatever a refresh asks for.
+    for buckets in (2, 50):
+        out = replace_files(spark, table, [1, 3, 4], new, buckets=buckets)
         assert sorted(map(tuple, out.collect())) == [(1, "x"), (2, "c"), (4, "y")]
-    # A bucket whose only file loses all rows must be emptied as well.
-    out = replace_files(spark, table, [2], new.limit(0), buckets=2,
-                        staging_dir=tempfile.mkdtemp(dir=folder))
+    # Buckets whose files lose all rows are emptied as well.
+    out = replace_files(spark, table, [2], new.limit(0))
     assert sorted(map(tuple, out.collect())) == [(1, "x"), (4, "y")]
-    assert sorted(map(tuple, read_bucketed(spark, table).collect())) == [(1, "x"), (4, "y")]
+    assert replace_files(spark, table, [1, 4], new.limit(0)).count() == 0
+    assert read_bucketed(spark, table).columns == ["ID_FILE", "V"]
+
+
+@pytest.mark.parametrize("step", ["_write_version", "_commit"])
+@pytest.mark.parametrize("after", [False, True])
+def test_stopped_refresh_keeps_other_files(spark, monkeypatch, step, after):
+    table = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
+    old = [(i, "old") for i in range(8)]
+    write_bucketed(spark.createDataFrame(old, "ID_FILE long, V string"), table, buckets=3)
+    new = spark.createDataFrame([(1, "new")], "ID_FILE long, V string")
+    wanted = sorted([(1, "new"), *(r for r in old if r[0] != 1)])
+    do = getattr(upsert, step)
+
+    def stop(*args):
+        if after:
+            do(*args)
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert, step, stop)
+        with pytest.raises(KeyboardInterrupt):
+            replace_files(spark, table, [1], new)
+    rows = sorted(map(tuple, read_bucketed(spark, table).collect()))
+    assert rows == (wanted if after and step == "_commit" else old)
+    assert sorted(map(tuple, replace_files(spark, table, [1], new).collect())) == wanted
+    assert upsert.unused_versions(spark, table)
+
+
+def test_other_folders_are_not_taken_for_a_table(spark):
+    folder = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
+    rows = spark.createDataFrame([(1, "a")], "ID_FILE long, V string")
+    rows.write.parquet(folder)
+    with pytest.raises(ValueError):
+        replace_files(spark, folder, [1], rows)
