@@ -14,6 +14,7 @@ import json
 import os
 import re
 import zlib
+from functools import lru_cache
 
 import numpy as np
 
@@ -104,6 +105,13 @@ class TextEncoder:
             at = end + 1
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> TextEncoder:
+    """The encoder of this Python process. Spark reuses its Python workers, so later
+    tasks find the vocabulary loaded and common chunks in the table."""
+    return TextEncoder(path)
+
+
 def id_dtype(vocabulary: int) -> np.dtype:
     """The narrowest of 16 and 32 bits that holds every id."""
     return np.dtype("<u2" if vocabulary <= 1 << 16 else "<u4")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import map_rows, read_table, stored, texts_of
-from .encoding import TextEncoder, crc32_of, tokenizer_path
+from .encoding import crc32_of, tokenizer_path, worker_encoder
 
 TOKENIZER = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
@@ -30,7 +30,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = SEQUENCE_TOKENS,
     tokens. Only the first piece of a longer document may be shorter. ``task`` and
     ``nth`` number the pieces of each length within the task that made them."""
     def start():
-        encoder, made = TextEncoder(tokenizer), {}
+        encoder, made = worker_encoder(tokenizer), {}
         end, task = np.array([end_id], encoder.dtype).tobytes(), TaskContext.get().partitionId()
         names = ("doc_id", "piece", "start", "length", "ids_crc32", "ids", "task", "nth")
 

@@ -14,6 +14,7 @@ table; a text's counts are those of its chunks, one after the other."""
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -66,9 +67,15 @@ class PrefixCounter:
     def increments(self, text: str) -> np.ndarray:
         """How the count changes with each character; its running sum is the
         token count of every prefix."""
-        found = [text.find(s) for s in self.specials]
-        if max(found, default=-1) >= 0:
-            return self._around_specials(text)
+        out = []
+        while found := min(((text.find(s), s) for s in self.specials if s in text), default=None):
+            end = found[0] + len(found[1])
+            out.append(self._to_special(text[:end], found[0]))
+            text = text[end:]
+        return np.concatenate([*out, self._plain(text)])
+
+    def _plain(self, text: str) -> np.ndarray:
+        """The changes in a text without special tokens."""
         for table in (self.steps, self.pieces, self.pairs):
             if len(table) > self.entries:
                 table.clear()
@@ -80,16 +87,13 @@ class PrefixCounter:
             out.append(step)
         return np.frombuffer(b"".join(out), np.int8)
 
-    def _around_specials(self, text: str) -> np.ndarray:
-        """A special token's string counts as one token once it is complete.
-        Before that its characters are ordinary text."""
-        at, special = min((text.find(s), s) for s in self.specials if s in text)
-        end = at + len(special)
-        before = np.cumsum(self.increments(text[:end - 1]), dtype=np.int64)
+    def _to_special(self, text: str, at: int) -> np.ndarray:
+        """The changes in a text that ends with a special token's string, which starts
+        at ``at``. It counts as one token once it is complete. Before that its
+        characters are ordinary text."""
+        before = np.cumsum(self._plain(text[:-1]), dtype=np.int64)
         closed = int(before[at - 1]) + 1 if at else 1
-        head = np.diff(before, prepend=0)
-        return np.concatenate([head, [closed - (before[-1] if len(before) else 0)],
-                               self.increments(text[end:])])
+        return np.append(np.diff(before, prepend=0), closed - (before[-1] if len(before) else 0))
 
     def _chunk(self, chunk: str) -> bytes:
         plain = PLAIN_WORD.fullmatch(chunk)
@@ -152,6 +156,12 @@ class PrefixCounter:
         return tokens == ([before, token] if before else [token])
 
 
+@lru_cache(maxsize=1)
+def worker_counter(path: str) -> PrefixCounter:
+    """The counter of this Python process, kept for the later tasks of a reused worker."""
+    return PrefixCounter(path)
+
+
 def signed(change: int) -> bytes:
     """One count change as a signed byte."""
     return change.to_bytes(1, signed=True)
@@ -182,7 +192,7 @@ def prefix_token_counts(docs: DataFrame, tokenizer: str, limit: int = LIMIT,
     ``increments`` (one signed byte per character, see ``tokens_before``). NULL and
     empty texts have no tokens. Every input row gives one row, repeated rows too."""
     def start():
-        counter = PrefixCounter(tokenizer)
+        counter = worker_counter(tokenizer)
 
         def step(rows: dict) -> dict:
             counts = [counter.increments(t) for t in rows["text"]]

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sitesense.session import new_work_dir
 
 from .common import SLICE_ROWS, read_table, shared_files, stored, texts_of
-from .encoding import TextEncoder, crc32_of, tokenizer_path
+from .encoding import crc32_of, tokenizer_path, worker_encoder
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
@@ -40,7 +40,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     repeated ids stay next to each other."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = shared_files(folder)
-        encoder = TextEncoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         end, part = np.array([end_id], encoder.dtype).tobytes(), TaskContext.get().partitionId()
         name, n_docs, n_tokens = f"part-{part:05d}-{uuid.uuid4().hex}", 0, 0
         files.create_dir(path, recursive=True)

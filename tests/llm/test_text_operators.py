@@ -42,6 +42,8 @@ def test_prefix_counts_equal_the_library():
         text = "".join(rng.choice(PIECES) for _ in range(rng.randint(0, 9)))
         want = [len(library.encode(text[:i + 1], add_special_tokens=False).ids) for i in range(len(text))]
         assert np.cumsum(counter.increments(text), dtype=int).tolist() == want, text
+    many = "a <|endoftext|>" * 3000
+    assert counter.increments(many).sum() == len(library.encode(many, add_special_tokens=False).ids)
 
 
 @pytest.mark.parametrize("name", [packing.TOKENIZER, token_files.TOKENIZER])
