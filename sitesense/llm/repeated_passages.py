@@ -18,6 +18,8 @@ from .common import map_rows, read_table, stored, texts_of
 
 WORD = re.compile(r"\S+")
 PASSAGE_WORDS = 50
+# A hash with more than one row in this many is joined by broadcast.
+FREQUENT = 1000
 MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 
 
@@ -42,12 +44,17 @@ def suffix_starts(hashes: np.ndarray, reach: int) -> np.ndarray:
                                      for i in range(0, len(views), 4096)]))
 
 
-def repeated(suffixes: DataFrame) -> DataFrame:
+def repeated(suffixes: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """Rows of (hash, doc_id, at) whose hash occurs more than once, with ``first`` for
-    the first place. Counts combine before the shuffle, so that a passage in a third
-    of all documents costs one row per task."""
-    heads = suffixes.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("head"))
-    return suffixes.join(heads.where("n > 1"), "hash").select(
+    the first place. Counts combine before the shuffle. Fewer than ``frequent`` hashes
+    can each have more than that part of all rows; they are broadcast, so that the rows
+    of a passage in a third of all documents stay where they are."""
+    heads = stored(suffixes.groupBy("hash").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("head"))
+                   .where("n > 1"), "repeated-hashes")
+    often = F.col("n") * frequent > suffixes.count()
+    top = F.broadcast(heads.where(often).drop("n"))
+    rest = suffixes.join(top, "hash", "left_anti").join(heads.where(~often).drop("n"), "hash")
+    return suffixes.join(top, "hash").unionByName(rest).select(
         "doc_id", "at", (F.struct("doc_id", "at") == F.col("head")).alias("first"))
 
 

@@ -120,6 +120,14 @@ def test_repeated_passages_equal_brute_force(docs):
     assert repeated_passages.repeated_passages(cut).count() == 0
 
 
+def test_frequent_and_rare_hashes_give_the_same_rows(spark):
+    rows = [(h, i, 0) for i, h in enumerate([5] * 40 + [6, 6, 7, 8, 8, 8])]
+    suffixes = spark.createDataFrame(rows, "hash long, doc_id long, at long")
+    want = sorted((i, 0, i in (0, 40, 43)) for h, i, _ in rows if h != 7)
+    for frequent in (1, 2, 1000):
+        assert sorted(map(tuple, repeated_passages.repeated(suffixes, frequent).collect())) == want
+
+
 def test_document_groups_equal_brute_force(docs):
     texts = texts_by_id(docs)
     prints = {i: simhash.fingerprint(t) for i, t in texts.items()}
