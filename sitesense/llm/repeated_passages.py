@@ -109,12 +109,12 @@ def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
     @F.pandas_udf("string")
     def cut(texts, spans):
         def one(text, ranges):
-            words = list(WORD.finditer(text))
-            for begin, end in sorted(((r["begin"], r["end"]) for r in ranges), reverse=True):
-                after = words[end].start() if end < len(words) else len(text)
-                text = text[:words[begin].start()] + text[after:]
-                words[begin:] = words[begin:begin]
-            return text
+            starts = [word.start() for word in WORD.finditer(text)] + [len(text)]
+            kept, at = [], 0
+            for begin, end in sorted((r["begin"], r["end"]) for r in ranges):
+                kept.append(text[at:starts[begin]])
+                at = max(at, starts[end])
+            return "".join(kept) + text[at:]
         return texts.combine(spans, one)
 
     joined = docs.join(spans, docs["doc_id"] == spans["_id"], "left")

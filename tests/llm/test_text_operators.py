@@ -120,6 +120,17 @@ def test_repeated_passages_equal_brute_force(docs):
     assert repeated_passages.repeated_passages(cut).count() == 0
 
 
+def test_text_outside_repeats_survives(spark):
+    words = [f"w{i}" for i in range(700)]
+    spans = {1: [(0, 100), (100, 200)], 2: [(10, 100), (99, 180), (20, 60)], 3: [(0, 50), (0, 50), (1, 51), (1, 51)],
+             4: [(5, 60), (650, 700)]}
+    docs = spark.createDataFrame([(i, " ".join(words)) for i in (*spans, 3)], "doc_id long, text string")
+    passages = spark.createDataFrame([(i, b, e, False) for i, found in spans.items() for b, e in found],
+                                     "doc_id long, begin long, end long, first boolean")
+    for row in repeated_passages.without_repeats(docs, passages).collect():
+        assert row["text"].split() == [w for i, w in enumerate(words) if not any(b <= i < e for b, e in spans[row["doc_id"]])]
+
+
 def test_frequent_and_rare_hashes_give_the_same_rows(spark):
     rows = [(h, i, 0) for i, h in enumerate([5] * 40 + [6, 6, 7, 8, 8, 8])]
     suffixes = spark.createDataFrame(rows, "hash long, doc_id long, at long")
