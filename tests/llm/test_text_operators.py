@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import tempfile
 import zlib
 
@@ -167,6 +168,48 @@ def test_licenses(spark):
         ("mit", 1, 1), ("gpl-3", 0, None), ("", 0, None), ("", 0, None)]
 
 
+def random_match(pattern, rng):
+    """A random text that ``pattern`` matches."""
+    def one(tokens):
+        out = ""
+        for kind, value in tokens:
+            kind = str(kind)
+            if kind == "LITERAL":
+                out += chr(value)
+            elif kind == "IN":
+                kind, value = rng.choice(value)
+                out += {"CATEGORY_SPACE": rng.choice(" \n"), "CATEGORY_DIGIT": "4"}.get(str(value)) or chr(value)
+            elif kind in ("MAX_REPEAT", "MIN_REPEAT") and str(value[2][0][0]) != "NOT_LITERAL":
+                out += "".join(one(value[2]) for _ in range(rng.randint(value[0], min(value[1], value[0] + 1))))
+            elif kind == "SUBPATTERN":
+                out += one(value[3])
+            elif kind == "AT":
+                out += " "
+            elif kind == "BRANCH":
+                out += one(rng.choice(value[1]))
+        return out
+    return one(re._parser.parse(pattern))
+
+
+def test_keywords_pass_every_match(spark, monkeypatch):
+    rng, texts = random.Random(6), []
+    for rule in license_scan.rules():
+        pattern = rule["pattern"].removeprefix("(?i)").removesuffix(r"(?![\p{L}])")
+        texts += [random_match(pattern, rng) for _ in range(8)]
+        for text in texts[-8:]:
+            assert re.search(pattern, text, re.IGNORECASE) and re.search(rf"\b{rule['keyword']}", text, re.IGNORECASE), text
+    # Made-up licence lines.
+    tags = {"SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: ISC": "isc", "SPDX-License-Identifier: Zlib": "zlib",
+            "SPDX-License-Identifier: CDDL-1.0": "cddl-1", "released under the WTFPL": "wtfpl", "released under CC0.": "cc0",
+            "EUPL-1.2": "eupl-1.2", "0BSD": "bsd-0", "PSF License": "python-2", "in the\npublic\ndomain": ""}
+    docs = spark.createDataFrame(list(enumerate([*tags, *rng.sample(texts, 300)])), "doc_id long, text string")
+    labels = lambda: [r["labels"] for r in license_scan.scan_licenses(docs).orderBy("doc_id").collect()]
+    gated = labels()
+    assert gated[:len(tags)] == list(tags.values())
+    monkeypatch.setattr(license_scan, "with_rules", lambda docs, table: docs.crossJoin(table))
+    assert labels() == gated
+
+
 def test_page_text(spark):
     page = ("<html><head><title>t</title></head><body><nav>menu</nav><div class='ad'>buy</div><article><h1>Head &amp; line</h1>"
             "<p>First  <b>bold</b>.<br><p>Second {}</article><div id='comments'>me too</div><footer>end</footer>")
