@@ -2,11 +2,15 @@
 
 Texts are reduced to templates: numbers, names and units become typed placeholders
 and all else lower-case words. Documents are cut into consecutive windows of five
-template words and joined by hash with every window of the benchmark items; a copy of
-an item always contains such a window. Each hit gives a place where the item would
-lie. There, four fifths of the item's five-word template shingles must occur, and the
-placeholders must be replaced consistently: equal values by equal ones, different
-values by different ones.
+template words and joined by hash with every window of the benchmark items. Windows of
+mostly placeholders would fit any table or list. In their place count the same words
+with their values, which finds verbatim copies, and the longer template stretches around
+them that hold three plain words, one of which starts where a copy does. Each hit gives a
+place where the item would lie. There, four fifths of the item's five-word template
+shingles must occur, and the placeholders must be replaced one to one.
+
+Items with fewer than three plain words in their first forty are only found with their
+own values. A capitalised first word isn't plain, as it looks like a name inside a sentence.
 
 Everything runs as DataFrame expressions in the JVM."""
 
@@ -19,6 +23,8 @@ from .common import read_table, stored, texts_of
 
 SHINGLE = 5
 SIMILARITY = 0.8
+# Longest template stretch that is searched for three plain words.
+STRETCH = 40
 # Words around the expected place that are searched too, for added or lost words.
 MARGIN = 10
 # Marks before the value of a name, a number and a unit.
@@ -52,7 +58,39 @@ def shingles(words: Column) -> Column:
 
 def specific(window: Column) -> Column:
     """Whether at least three of a window's words aren't placeholders."""
-    return F.length(F.regexp_replace(window, rf"[^{NAME}-{UNIT}]", "")) <= SHINGLE - 3
+    return ~window.rlike(rf"(?:[{NAME}-{UNIT}][^{NAME}-{UNIT}]*+){{{SHINGLE - 2}}}")
+
+
+def stretch(words: Column, at: Column) -> Column:
+    """The shortest template from word ``at`` with five words, three of them plain. NULL
+    if there is none."""
+    ahead = template(F.array_join(F.slice(words, at + 1, STRETCH), " "))
+    five = F.regexp_extract(ahead, rf"^[^ ]+(?: [^ ]+){{{SHINGLE - 1}}}", 0)
+    plain = F.regexp_extract(ahead, rf"^(?:(?:[{NAME}-{UNIT}] )*+[^ {NAME}-{UNIT}]+(?: |$)){{3}}", 0)
+    # Both start alike, so the greater one is the longer.
+    return F.when((five != "") & (plain != ""), F.greatest(five, F.rtrim(plain)))
+
+
+def window_at(words: Column, at: Column, others: Column) -> Column:
+    """What to search for at word ``at``, as an array of (at, window): its five-word
+    template or, if that is unspecific, the words with their values and the stretches
+    from the words ``others``."""
+    typed = F.array_join(F.slice(words, at + 1, SHINGLE), " ")
+    place = lambda at, window: F.struct(at.cast("int").alias("at"), window.alias("window"))
+    return F.when(specific(typed), F.array(place(at, template(typed)))).otherwise(
+        F.concat(F.array(place(at, typed)), F.transform(others, lambda i: place(i, stretch(words, i)))))
+
+
+def windows_of(typed: Column, step: int) -> Column:
+    """The windows at every ``step``-th word. Stretches start at all words since the
+    window before, so that one starts with any copy."""
+    def cut(words: Column) -> Column:
+        last = F.size(words) - SHINGLE
+        return F.when(last >= 0, F.flatten(F.transform(
+            F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step)),
+            lambda i: window_at(words, i, F.sequence(F.greatest(i - step + 1, F.lit(0)), i)))))
+    # As a lambda's argument, the text is cut into words only once.
+    return F.element_at(F.transform(F.array(F.split(typed, " ")), cut), 1)
 
 
 def consistent(pairs: Column) -> Column:
@@ -62,12 +100,14 @@ def consistent(pairs: Column) -> Column:
             & (F.size(F.array_distinct(F.transform(pairs, lambda p: p["doc"]))) == distinct))
 
 
-def item_windows(benchmark: DataFrame) -> DataFrame:
-    """Every five-word template window of every item, with the item's typed words."""
+def typed_items(benchmark: DataFrame) -> DataFrame:
+    """The typed words of every item of five words or more. A capitalised first word is a
+    name to documents that have the item inside a sentence, so there are two forms."""
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    inside = F.substring(typed_words(F.concat(F.lit("a "), text)), 3, 2 ** 31 - 1)
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"),
-                             typed_words(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("item"))
-    windows = items.select("item_id", "item", F.posexplode(shingles(F.split(template(F.col("item")), " "))).alias("at", "window"))
-    return windows.where(specific(F.col("window")))
+                             F.explode(F.array_distinct(F.array(typed_words(text), inside))).alias("item"))
+    return items.where(F.size(F.split("item", " ")) >= SHINGLE)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -76,21 +116,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     (``altered``). One row per document and item. NULL and empty texts contain nothing.
     Items of fewer than five words are too general to search for."""
     docs = texts_of(docs)
-    windows = item_windows(benchmark)
+    items = typed_items(benchmark)
     # Consecutive windows hold one that lies inside any nine words. Shorter items need closer ones.
-    shortest = windows.select(F.min(F.size(F.split("item", " ")))).first()[0] or 2 * SHINGLE
+    shortest = items.select(F.min(F.size(F.split("item", " ")))).first()[0] or 2 * SHINGLE
     step = max(1, min(SHINGLE, shortest - SHINGLE))
-    words = template(typed_words(F.col("text")))
-    if step == SHINGLE:
-        cut = F.regexp_extract_all(words, F.lit(rf"([^ ]+(?: [^ ]+){{{SHINGLE - 1}}})(?: |$)"), 1)
-    else:
-        cut = F.filter(shingles(F.split(words, " ")), lambda w, i: i % step == 0)
-    places = docs.select("doc_id", F.posexplode(cut).alias("nth", "window")).select(
-        "doc_id", (F.col("nth") * step).alias("place"), F.xxhash64("window").alias("hash"))
-    keys = windows.select("item_id", "at", F.xxhash64("window").alias("hash"))
+    places = docs.select("doc_id", F.inline(windows_of(typed_words(F.col("text")), step))).where("window is not null").select(
+        "doc_id", F.col("at").alias("place"), F.xxhash64("window").alias("hash"))
+    keys = items.select("item_id", F.inline(F.concat(windows_of(F.col("item"), 1), F.array(F.struct(
+        F.lit(0).alias("at"), stretch(F.split("item", " "), F.lit(0)).alias("window")))))).where("window is not null").select(
+        "item_id", "at", F.xxhash64("window").alias("hash")).distinct()
     hits = stored(places.join(keys, "hash").select(
         "doc_id", "item_id", (F.col("place") - F.col("at")).alias("begin")).distinct(), "leak-places")
-    return verified(docs, hits, windows.select("item_id", "item").distinct(), similarity)
+    return verified(docs, hits, items, similarity)
 
 
 def verified(docs: DataFrame, hits: DataFrame, items: DataFrame, similarity: float) -> DataFrame:

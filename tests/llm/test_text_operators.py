@@ -168,6 +168,20 @@ def test_licenses(spark):
         ("mit", 1, 1), ("gpl-3", 0, None), ("", 0, None), ("", 0, None)]
 
 
+@pytest.mark.parametrize("items", [
+    # Made-up questions and lists of mostly numbers and names.
+    {1: "What is 12 times 7 plus 30 minus 4", 2: "Tom Anna Kim Lee Max Eva Ida Jan Ben", 3: "3 14 15 92 65 35 89 79 32 38"},
+    {1: "What is the sum of 12 and 7 and 30 4 5 66", 2: "Ask Tom Anna Kim Lee Max Eva Ida Jan Ben Ole Pia", 4: "Please add up 3 14 15 92 65 35 89 79 32 now"}])
+def test_leaks_of_numbers_and_names_at_every_offset(spark, items):
+    other = {i: re.sub(r"\d+", lambda m: str(int(m[0]) + 1), text) for i, text in items.items() if i in (1, 4)}
+    cases = [(i, altered, f"{'so ' * n}{text} and so on it goes") for altered, texts in ((False, items), (True, other))
+             for i, text in texts.items() for n in range(11)]
+    docs = spark.createDataFrame([(n, text) for n, (_, _, text) in enumerate(cases)], "doc_id long, text string")
+    found = decontamination.find_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    got = {(r["doc_id"], r["item_id"], r["altered"]) for r in found.collect()}
+    assert got == {(n, i, altered) for n, (i, altered, _) in enumerate(cases)}
+
+
 def random_match(pattern, rng):
     """A random text that ``pattern`` matches."""
     def one(tokens):
