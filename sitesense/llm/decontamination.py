@@ -7,7 +7,7 @@ mostly placeholders would fit any table or list. In their place count the same w
 with their values, which finds verbatim copies, and the longer template stretches around
 them that hold three plain words, one of which starts where a copy does. Each hit gives a
 place where the item would lie. There, four fifths of the item's five-word template
-shingles must occur, and the placeholders must be replaced one to one.
+shingles must occur, and equal values must be replaced by equal ones.
 
 Items with fewer than three plain words in their first forty are only found with their
 own values. A capitalised first word isn't plain, as it looks like a name inside a sentence.
@@ -94,10 +94,33 @@ def windows_of(typed: Column, step: int) -> Column:
 
 
 def consistent(pairs: Column) -> Column:
-    """Whether (item value, document value) pairs are a one-to-one replacement."""
-    distinct = F.size(F.array_distinct(pairs))
-    return ((F.size(F.array_distinct(F.transform(pairs, lambda p: p["item"]))) == distinct)
-            & (F.size(F.array_distinct(F.transform(pairs, lambda p: p["doc"]))) == distinct))
+    """Whether equal item values have equal document values in (item value, document
+    value) pairs."""
+    return (F.size(F.array_distinct(F.transform(pairs, lambda p: p["item"]))) == F.size(F.array_distinct(pairs)))
+
+
+def slot_pairs(item: Column, around: Column, shift: Column) -> Column:
+    """(item value, document value) of the placeholders in equal template shingles of two
+    word arrays. Of several equal shingles, the one counts whose distance from the item's
+    place is most like that of the shingle before, at first ``shift``."""
+    def matched(v: Column) -> Column:
+        def follow(state: Column, i: Column) -> Column:
+            same = F.filter(F.sequence(F.lit(0), F.size(v["around"]) - 1),
+                            lambda j: F.get(v["found"], j) == F.get(v["wanted"], i))
+            best = F.array_min(F.transform(same, lambda j: F.struct(F.abs(j - i - state["shift"]).alias("far"), j.alias("at"))))
+            return F.element_at(F.transform(F.array(best), lambda b: F.when(b.isNull(), state).otherwise(F.struct(
+                (b["at"] - i).alias("shift"), F.concat(state["pairs"], F.zip_with(
+                    F.split(F.get(v["item"], i), " "), F.split(F.get(v["around"], b["at"]), " "),
+                    lambda x, y: F.struct(x.alias("item"), y.alias("doc")))).alias("pairs")))), 1)
+
+        none = F.array().cast("array<struct<item: string, doc: string>>")
+        return F.aggregate(F.sequence(F.lit(0), F.size(v["item"]) - 1),
+                           F.struct(shift.cast("int").alias("shift"), none.alias("pairs")), follow, lambda state: state["pairs"])
+
+    plain = lambda words: shingles(F.split(template(F.array_join(words, " ")), " "))
+    both = F.struct(shingles(item).alias("item"), shingles(around).alias("around"),
+                    plain(item).alias("wanted"), plain(around).alias("found"))
+    return F.filter(F.element_at(F.transform(F.array(both), matched), 1), lambda p: p["item"].rlike(f"^[{NAME}-{UNIT}]"))
 
 
 def typed_items(benchmark: DataFrame) -> DataFrame:
@@ -142,11 +165,10 @@ def verified(docs: DataFrame, hits: DataFrame, items: DataFrame, similarity: flo
     plain = lambda words: F.split(template(F.array_join(words, " ")), " ")
     wanted = F.array_distinct(shingles(plain(F.col("item"))))
     share = F.size(F.array_intersect(wanted, shingles(plain(around)))) / F.size(wanted)
-    pairs = F.filter(F.transform("item", lambda x, i: F.struct(
-        x.alias("item"), F.get("words", F.greatest(F.col("begin") + i, F.lit(0)).cast("int")).alias("doc"))),
-        lambda p: p["item"].rlike(f"^[{NAME}-{UNIT}]") & (F.left(p["item"], F.lit(1)) == F.left(p["doc"], F.lit(1))))
-    scored = near.select("doc_id", "item_id", share.alias("similarity"), pairs.alias("pairs"))
-    return (scored.where((F.col("similarity") >= similarity) & consistent(F.col("pairs")))
+    alike = near.select("doc_id", "item_id", "item", around.alias("around"), (F.col("begin") - low).alias("shift"),
+                        share.alias("similarity")).where(F.col("similarity") >= similarity)
+    pairs = slot_pairs(F.col("item"), F.col("around"), F.col("shift"))
+    return (alike.withColumn("pairs", pairs).where(consistent(F.col("pairs")))
             .select("doc_id", "item_id", "similarity", F.exists("pairs", lambda p: p["item"] != p["doc"]).alias("altered"))
             .groupBy("doc_id", "item_id").agg(F.max("similarity").alias("similarity"), F.min("altered").alias("altered")))
 

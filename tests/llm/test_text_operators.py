@@ -182,6 +182,16 @@ def test_leaks_of_numbers_and_names_at_every_offset(spark, items):
     assert got == {(n, i, altered) for n, (i, altered, _) in enumerate(cases)}
 
 
+def test_leaks_with_equal_values_and_added_words(spark):
+    # Made-up questions.
+    ask = ("On the way home {} bought {} apples and {} pears for the whole family{} and later on {} gave half of all the "
+           "fruit to an old friend so how many pieces of fruit were left for the others").format
+    docs = spark.createDataFrame([(1, ask("Kim Lee", 4, 4, "", "Kim Lee")), (2, ask("Kim Lee", 4, 6, " again", "Kim Lee")),
+                                  (3, ask("Kim Lee", 4, 6, "", "Lee Kim"))], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, ask("Tom Ray", 3, 5, "", "Tom Ray"))], "item_id long, text string")
+    assert {r["doc_id"] for r in decontamination.find_leaks(docs, benchmark).collect()} == {1, 2}
+
+
 def random_match(pattern, rng):
     """A random text that ``pattern`` matches."""
     def one(tokens):
