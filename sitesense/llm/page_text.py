@@ -164,19 +164,21 @@ def in_article(slot: str) -> bool:
     return any(label.partition(".")[0] in ARTICLE for label in slot.split("/"))
 
 
-def article_slots(wrapper: list[tuple], pages: int) -> list[str]:
-    """The wrapper's slots that articles fill: outside boilerplate, and without texts
-    that all pages share, unless all of the pages' texts are the same. What lies in an
-    article or main element stays in any case."""
-    fixed = {group[0][0] for group in wrapper if group[3] is not None and not in_article(group[0][0])}
+def article_slots(wrapper: list[tuple], pages: int) -> tuple[list[str], list[str]]:
+    """The wrapper's slots outside boilerplate, and the template's own blocks in them, as
+    slot and text on two lines: those that all pages share, unless all of the pages' texts
+    are the same. What lies in an article or main element is never the template's."""
     slots = {slot for group in wrapper for slot in group[0] if not is_boilerplate(slot)}
-    return sorted(slots - fixed if pages >= TEMPLATE_PAGES and slots - fixed else slots)
+    groups = [group for group in wrapper if slots.intersection(group[0])]
+    fixed = [group for group in groups if group[3] is not None and not in_article(group[0][0])]
+    own = pages >= TEMPLATE_PAGES and len(fixed) < len(groups)
+    return sorted(slots), sorted({f"{group[0][0]}\n{group[3]}" for group in fixed}) if own else []
 
 
-def article_text(page: str, slots: set[str]) -> str:
-    """The page's blocks in article slots, joined by blanks. Where some of them lie in
-    an article or main element, only those count."""
-    found = [(slot, text) for slot, text in blocks(page) if slot in slots]
+def article_text(page: str, slots: set[str], fixed: set[str]) -> str:
+    """The page's blocks in article slots but the template's own, joined by blanks. Where
+    some of them lie in an article or main element, only those count."""
+    found = [(slot, text) for slot, text in blocks(page) if slot in slots and f"{slot}\n{text}" not in fixed]
     marked = [text for slot, text in found if in_article(slot)]
     return " ".join(marked or [text for _, text in found])
 
@@ -211,29 +213,30 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
             groups = [(tuple(slots), *rest) for slots, *rest in json.loads(text)]
             wrapper = groups if wrapper is None else align(wrapper, groups)
         n = int(rows["pages"].sum())
+        slots, fixed = article_slots(wrapper, n)
         return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [json.dumps(wrapper)], "pages": [n],
-                             "slots": [article_slots(wrapper, n)]})
+                             "slots": [slots], "fixed": [fixed]})
 
     partial = with_host(pages).select("host", "html").mapInArrow(per_task, "host string, wrapper string, pages long")
     distinct = partial.groupBy("host", "wrapper").agg(F.sum("pages").alias("pages"))
     return distinct.groupBy("host").applyInPandas(
-        per_host, "host string, wrapper string, pages long, slots array<string>")
+        per_host, "host string, wrapper string, pages long, slots array<string>, fixed array<string>")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """The main text of every page: ``page_id``, ``url``, ``text`` (empty if there is
     none, and for NULL or empty pages) and ``n_chars``, its code points. Every input row
     gives one row."""
-    wrappers = stored(host_wrappers(pages), "wrappers").select("host", "slots")
+    wrappers = stored(host_wrappers(pages), "wrappers").select("host", "slots", "fixed")
 
     def start():
         known: dict[tuple, set[str]] = {}
 
         def step(rows: dict) -> dict:
             texts = []
-            for page, slots in zip(rows["html"], rows["slots"]):
+            for page, slots, fixed in zip(rows["html"], rows["slots"], rows["fixed"]):
                 key = tuple(slots or ())
-                texts.append(article_text(page, known.setdefault(key, set(key))))
+                texts.append(article_text(page, known.setdefault(key, set(key)), set(fixed or ())))
             return {"page_id": rows["page_id"], "url": rows["url"], "text": texts,
                     "n_chars": list(map(len, texts))}
         return step

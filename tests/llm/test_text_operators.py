@@ -243,6 +243,17 @@ def test_page_text(spark):
     assert got == {i: f"Head & line First bold. Second {i}" for i in range(6)} | {9: ""}
 
 
+def extracted(spark, page, n=6):
+    rows = [(i, "http://a/", page.replace("#", chr(97 + i))) for i in range(n)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    return [r["text"] for r in page_text.extract_text(pages).orderBy("page_id").collect()]
+
+
+def test_shared_paragraph_keeps_the_others(spark):
+    page = ("<div id=content><h1>Head #</h1><p>By our staff</p><figure>Caption #</figure><p>One #</p><p>Two #</p></div>")
+    assert extracted(spark, page) == [f"Head {c} Caption {c} One {c} Two {c}" for c in "abcdef"]
+
+
 def test_repeated_window_words_equal_brute_force():
     rng = random.Random(4)
     for size in (3, 8):
