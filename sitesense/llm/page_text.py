@@ -42,13 +42,26 @@ CLOSES = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "
 ARTICLE = {"article", "main"}
 BOILERPLATE_TAGS = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "object",
                     "fieldset"}
-# Words in class, id and role values that name parts around the article.
-BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?<!has-)(?<!with-)(?<!no-)(?:ads?|adverts?|advertisements?|advertising|banner|sponsor(?:ed)?|promo(?:tion)?s?|menu|nav|navbar|"
-    r"navigation|breadcrumbs?|header|masthead|footer|colophon|sidebar|aside|widgets?|related|recommended|share|sharing|"
-    r"social|cookies?|consent|gdpr|notice|popup|modal|overlay|newsletter|subscribe|subscription|signup|login|search|"
-    r"comments?|commentlist|replies|respond|disqus|pagination|pager|toolbar|contentinfo|complementary|skip|copyright|"
-    r"legal|disclaimer|tags?)(?:$|[\s_-]|\d)", re.IGNORECASE)
+# Words in class, id and role values that name parts around the article: other articles
+# and their like, and parts of the page. Page wrappers use the latter for their layout.
+OTHER_TEXTS = (r"ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promo(?:tion)?s?|widgets?|related|recommended|"
+               r"comments?|commentlist|replies|respond|disqus")
+PAGE_PARTS = (r"banner|menu|nav|navbar|navigation|breadcrumbs?|header|masthead|footer|colophon|sidebar|aside|share|sharing|"
+              r"social|cookies?|consent|gdpr|notice|popup|modal|overlay|newsletter|subscribe|subscription|signup|login|search|"
+              r"pagination|pager|toolbar|contentinfo|complementary|skip|copyright|legal|disclaimer|tags?")
+# What may follow such a word in a name: "footer-links" is a footer, "tag-politics" no list of tags.
+HOLDERS = (r"areas?|bar|block|body|box|buttons?|cloud|col(?:umn)?|container|content|form|icons?|inner|items?|links?|list|media|"
+           r"meta|outer|panel|row|section|slot|text|title|top|unit|wrap(?:per)?")
+
+
+def naming(words: str) -> re.Pattern:
+    """Finds names that end in one of ``words``, but for what holds it."""
+    return re.compile(rf"(?:^|[\s_-])(?<!has-)(?<!with-)(?<!no-)(?:{words})(?:[_-]+(?:{HOLDERS}))*[_-]*(?:$|[\s\d])",
+                      re.IGNORECASE)
+
+
+BOILERPLATE_NAMES = naming(f"{OTHER_TEXTS}|{PAGE_PARTS}")
+OTHER_ARTICLES = naming(OTHER_TEXTS)
 # A text on every page of a host is the template's own from this many pages on.
 TEMPLATE_PAGES = 5
 LONGEST_GROUP = 4
@@ -146,14 +159,16 @@ def align(one: list[tuple], other: list[tuple]) -> list[tuple]:
 
 def is_boilerplate(slot: str) -> bool:
     """Whether a slot lies in a part that surrounds articles. An article's own header
-    holds its headline and counts as article."""
-    inside = False
-    for label in slot.split("/"):
-        tag, _, names = label.partition(".")
+    holds its headline and counts as article. Names of an article or main element don't
+    count, and of those around it only the ones for other articles."""
+    inside, labels = False, [label.partition(".") for label in slot.split("/")]
+    innermost = max((i for i, label in enumerate(labels) if label[0] in ARTICLE), default=-1)
+    for i, (tag, _, names) in enumerate(labels):
         if inside:
             names = re.sub(r"header", "", names)
         if (tag in BOILERPLATE_TAGS and not (inside and tag == "header")
-                or tag not in ("html", "body") and BOILERPLATE_NAMES.search(names)):
+                or tag not in ("html", "body", *ARTICLE)
+                and (OTHER_ARTICLES if i < innermost else BOILERPLATE_NAMES).search(names)):
             return True
         inside = inside or tag in ARTICLE
     return False

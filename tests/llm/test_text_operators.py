@@ -254,6 +254,15 @@ def test_shared_paragraph_keeps_the_others(spark):
     assert extracted(spark, page) == [f"Head {c} Caption {c} One {c} Two {c}" for c in "abcdef"]
 
 
+@pytest.mark.parametrize("page", [
+    "<div id=page class='sidebar-right'><article class='post type-post tag-politics'><p>Body #</p></article></div>",
+    "<div id=page class='left-sidebar'><main class='search'><p>Body #</p></main></div>",
+    "<div id=page class='header-fixed'><div><p>Body #</p></div><div class='site-footer'>End #</div></div>",
+    "<article><p>Body #</p></article><div id=comments><article class=comment><p>Me too #</p></article></div>"])
+def test_names_of_articles_and_page_wrappers(spark, page):
+    assert extracted(spark, page) == [f"Body {c}" for c in "abcdef"]
+
+
 def test_repeated_window_words_equal_brute_force():
     rng = random.Random(4)
     for size in (3, 8):
