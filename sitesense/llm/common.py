@@ -14,6 +14,8 @@ from sitesense.session import join_path, new_work_dir
 # Python tasks handle this many rows of a batch at a time, so that the Python
 # objects made for a few long texts are gone before the next ones are made.
 SLICE_ROWS = 128
+# Bytes of a text that are cut into words at a time.
+BLOCK = 1 << 20
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -57,6 +59,19 @@ def map_rows(df: DataFrame, schema: str, start: Callable[[], Callable[[dict], di
     return df.mapInArrow(run, target)
 
 
+def word_blocks(data: bytes, size: int = BLOCK) -> Iterator[list[bytes]]:
+    """The blank-separated words of a text, a block at a time, so that the objects made for
+    a very long text stay few."""
+    at = 0
+    while len(data) - at > size:
+        end = data.find(b" ", at + size)
+        if end < 0:
+            break
+        yield data[at:end].split()
+        at = end
+    yield data[at:].split()
+
+
 def shared_files(folder: str):
     """The file system that holds ``folder`` and the folder's path in it, for
     files that Spark has no writer for. Works for local paths and URIs alike."""
