@@ -258,20 +258,22 @@ def worker_decoder(path: str) -> StreamDecoder:
     return StreamDecoder(load_ranks(path))
 
 
-def encode_texts(docs: DataFrame, ranks: str) -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: str, decoded: bool = False) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit integers) of every
     text, by the rank file ``ranks``. Strings of special tokens are ordinary text. NULL and
-    empty texts have no ids. Every input row gives one row, with a NULL or repeated id too."""
+    empty texts have no ids. Every input row gives one row, with a NULL or repeated id too.
+    With ``decoded``, column ``text`` holds what the ids decode to, as a check."""
     def start():
-        encoder = worker_encoder(ranks)
+        encoder, decoder = worker_encoder(ranks), worker_decoder(ranks) if decoded else None
 
         def step(rows: dict) -> dict:
             ids = [encoder.encode(text) for text in rows["text"]]
-            return {"doc_id": rows["doc_id"], "n_tokens": list(map(len, ids)),
-                    "ids": [i.astype("<u4").tobytes() for i in ids]}
+            out = {"doc_id": rows["doc_id"], "n_tokens": list(map(len, ids)),
+                   "ids": [i.astype("<u4").tobytes() for i in ids]}
+            return out | {"text": ["".join(decoder.decode(i.tolist())) for i in ids]} if decoded else out
         return step
 
-    return map_rows(texts_of(docs), "doc_id long, n_tokens long, ids binary", start)
+    return map_rows(texts_of(docs), "doc_id long, n_tokens long, ids binary" + ", text string" * decoded, start)
 
 
 def decode_texts(encoded: DataFrame, ranks: str) -> DataFrame:
@@ -291,8 +293,6 @@ def decode_texts(encoded: DataFrame, ranks: str) -> DataFrame:
 def coded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document and decode it again: token counts, with digests of the ids and
     of the decoded bytes that show whether another run or library agrees."""
-    ranks = tokenizer_path(RANKS)
-    decoded = decode_texts(encode_texts(read_table(spark, tables_dir, "documents"), ranks), ranks)
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+    coded = encode_texts(read_table(spark, tables_dir, "documents"), tokenizer_path(RANKS), decoded=True)
+    return coded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

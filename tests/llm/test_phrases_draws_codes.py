@@ -158,6 +158,7 @@ def test_texts_survive_coding(docs):
     encoded = byte_codec.encode_texts(docs, path)
     got = sorted(((r["doc_id"], r["text"]) for r in byte_codec.decode_texts(encoded, path).collect()), key=repr)
     assert got == sorted(((r["doc_id"], r["text"] or "") for r in docs.collect()), key=repr)
+    assert sorted(((r["doc_id"], r["text"]) for r in byte_codec.encode_texts(docs, path, decoded=True).collect()), key=repr) == got
 
 
 def test_empty_tables(spark, docs):
