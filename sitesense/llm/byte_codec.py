@@ -34,9 +34,9 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 # The common piece that needs no splitting.
 PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Bounds of what a Python worker keeps: steps between states, and characters of chunks.
-# Together they take about 300 MB at most. Longer chunks are not kept.
-MAX_STEPS = 500_000
-MAX_CHUNK_CHARS = 2_500_000
+# Together they take about 500 MB at most. Longer chunks are not kept.
+MAX_STEPS = 1_000_000
+MAX_CHUNK_CHARS = 4_000_000
 LONGEST_CHUNK = 64
 
 
