@@ -5,16 +5,20 @@ Only the longest windows are counted. At every word of a piece of text, the word
 after it form one window, padded with NULL where the piece ends. A shorter phrase occurs
 once for each window that starts with it, so that a ROLLUP over the windows' leading
 columns gives its count, and at last the number of words. Tasks count their own windows
-before anything is shuffled."""
+before anything is shuffled.
+
+Windows with the same leading words, all but the last, meet in one place, so that rare
+ones are cut down to their first word before the ROLLUP. Leading words that a sample shows
+to be very common are spread over several places; only the layout depends on the sample."""
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +36,9 @@ PIECE_BYTES = bytes(b + 32 if 65 <= b <= 90 else 46 if chr(b) in ".,;:!?\n\v\f\r
 COUNTED_BYTES = 16 << 20
 # Rows of a record batch that a task hands back.
 OUT_ROWS = 50_000
+# Leading words with more than this share of a sample's windows are spread over so many places.
+COMMON_SHARE, PLACES = 1 / 400, 64
+SAMPLE = 0.01
 # Parts that a language's phrases are ranked in before the best of each are compared.
 RANKING_PARTS = 64
 
@@ -60,13 +67,13 @@ def padded_windows(texts: Iterable[str], size: int = MAX_WORDS) -> tuple[list[pa
 
 
 def window_counts(docs: DataFrame, size: int = MAX_WORDS) -> DataFrame:
-    """``lang``, the window's words ``w1``, ``w2``... and ``n``, its count within one task."""
-    names = [f"w{i + 1}" for i in range(size)]
-
+    """``lang``, ``head`` (a window's words but the last of ``size``), ``last`` (NULL if a piece
+    ends before) and ``n``, the window's count within one task."""
     def counted(texts: dict[str, list[str]]) -> Iterator[pa.RecordBatch]:
         for lang, own in texts.items():
             columns, n = padded_windows(own, size)
-            table = pa.table([pa.repeat(lang, len(n)), *columns, pa.array(n)], ["lang", *names, "n"])
+            head = pc.binary_join_element_wise(*columns[:-1], " ", null_handling="skip")
+            table = pa.table({"lang": pa.repeat(lang, len(n)), "head": head, "last": columns[-1], "n": n})
             yield from table.to_batches(OUT_ROWS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,24 +90,42 @@ def window_counts(docs: DataFrame, size: int = MAX_WORDS) -> DataFrame:
 
     own = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                       F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return own.mapInArrow(run, f"lang string, {', '.join(f'{w} string' for w in names)}, n long")
+    return own.mapInArrow(run, "lang string, head string, last string, n long")
+
+
+def common_heads(docs: DataFrame, size: int = MAX_WORDS) -> list[str]:
+    """Leading words of at least ``COMMON_SHARE`` of the windows in a sample, so a bounded number."""
+    heads = stored(window_counts(docs.sample(SAMPLE, seed=1), size).groupBy("head").count(), "heads")
+    total = heads.agg(F.sum("count")).first()[0] or 0
+    return [row["head"] for row in heads.where(F.col("count") > total * COMMON_SHARE).collect()]
 
 
 def phrase_counts(docs: DataFrame, size: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
     """``lang``, ``phrase``, ``size`` (words) and ``n`` of all phrases up to ``size`` words that
     occur at least ``min_count`` times. ``size`` 0 is the number of all words."""
-    names = [f"w{i + 1}" for i in range(size)]
-    windows = window_counts(docs, size).groupBy("lang", *names).agg(F.sum("n").alias("n"))
-    longest = windows.where(F.col(names[-1]).isNotNull() & (F.col("n") >= min_count)).select(
-        "lang", F.concat_ws(" ", *names).alias("phrase"), F.lit(size).alias("size"), "n")
+    common = F.col("head").isin(common_heads(docs, size))
+    place = F.when(common, F.pmod(F.xxhash64("last"), F.lit(PLACES))).otherwise(0)
+    windows = window_counts(docs, size).withColumn("place", place).repartition("lang", "head", "place").groupBy(
+        "lang", "head", "place", "last").agg(F.sum("n").alias("n"))
+    # One condition on both columns: apart, that on the key would move below the shuffle,
+    # which then ran twice.
+    whole = F.when(F.col("n") >= min_count, F.col("last").isNotNull())
+    longest = windows.where(whole).select(
+        "lang", F.concat_ws(" ", "head", "last").alias("phrase"), F.lit(size).alias("size"), "n")
+
+    names = [f"w{i + 1}" for i in range(size - 1)]
+    words = F.split("head", " ")
+    heads = windows.groupBy("lang", "head", "place").agg(F.sum("n").alias("n"))
+    rare = (F.col("n") < min_count) & ~common
+    leading = heads.select("lang", "n", words[0].alias("w1"), *(
+        F.when(~rare, F.get(words, F.lit(i))).alias(name) for i, name in enumerate(names[1:], 1)))
     # The bits of the grouping id that are set are the trailing columns summed over.
-    summed = F.bit_count(F.grouping_id())
-    sums = windows.rollup("lang", *names[:-1]).agg(F.sum("n").alias("n"), (size - 1 - summed).alias("size"))
+    sums = leading.rollup("lang", *names).agg(
+        F.sum("n").alias("n"), (size - 1 - F.bit_count(F.grouping_id())).alias("size"))
+    phrase = F.concat_ws(" ", *names)
     # A window that the end of a piece cut short is no phrase of the full length.
-    whole = reduce(lambda a, b: a & b, [(F.col("size") < i) | F.col(w).isNotNull() for i, w in enumerate(names[:-1], 1)])
-    shorter = sums.where((F.col("size") == 0) | ((F.col("size") > 0) & whole & (F.col("n") >= min_count))).select(
-        "lang", F.concat_ws(" ", *names[:-1]).alias("phrase"), "size", "n")
-    return longest.unionByName(shorter)
+    full = (F.col("size") > 0) & (F.col("n") >= min_count) & (F.size(F.array_compact(F.array(*names))) == F.col("size"))
+    return longest.unionByName(sums.where((F.col("size") == 0) | full).select("lang", phrase.alias("phrase"), "size", "n"))
 
 
 def scored(phrases: DataFrame) -> DataFrame:
