@@ -104,8 +104,10 @@ def phrase_counts(docs: DataFrame, size: int = MAX_WORDS, min_count: int = MIN_C
     """``lang``, ``phrase``, ``size`` (words) and ``n`` of all phrases up to ``size`` words that
     occur at least ``min_count`` times. ``size`` 0 is the number of all words."""
     common = F.col("head").isin(common_heads(docs, size))
-    place = F.when(common, F.pmod(F.xxhash64("last"), F.lit(PLACES))).otherwise(0)
-    windows = window_counts(docs, size).withColumn("place", place).repartition("lang", "head", "place").groupBy(
+    # The place depends on the last word for common heads alone, and is never a constant, which
+    # the optimizer would take out of the keys and then shuffle again.
+    spread = F.when(common, F.pmod(F.xxhash64("last"), F.lit(PLACES))).otherwise(F.length("head") * 0)
+    windows = window_counts(docs, size).withColumn("place", spread).repartition("lang", "head", "place").groupBy(
         "lang", "head", "place", "last").agg(F.sum("n").alias("n"))
     # One condition on both columns: apart, that on the key would move below the shuffle,
     # which then ran twice.
