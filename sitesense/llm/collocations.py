@@ -32,8 +32,8 @@ TOP = 2000
 # Lower-case A-Z, write every mark that ends a piece as a full stop, and tabs as blanks.
 PIECE_BYTES = bytes(b + 32 if 65 <= b <= 90 else 46 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b
                     for b in range(256))
-# Characters of text whose windows a task counts together, about 5 million words.
-COUNTED_CHARS = 32 << 20
+# Characters of text whose windows a task counts together, about 3 million words.
+COUNTED_CHARS = 16 << 20
 # Rows of a record batch that a task hands back.
 OUT_ROWS = 50_000
 # Leading words with more than this share of a sample's windows are spread over so many places.
@@ -103,12 +103,13 @@ def common_heads(docs: DataFrame, size: int = MAX_WORDS) -> list[str]:
 def phrase_counts(docs: DataFrame, size: int = MAX_WORDS, min_count: int = MIN_COUNT) -> DataFrame:
     """``lang``, ``phrase``, ``size`` (words) and ``n`` of all phrases up to ``size`` words that
     occur at least ``min_count`` times. ``size`` 0 is the number of all words."""
-    common = F.col("head").isin(common_heads(docs, size))
-    # The place depends on the last word for common heads alone, and is never a constant, which
-    # the optimizer would take out of the keys and then shuffle again.
-    spread = F.when(common, F.pmod(F.xxhash64("last"), F.lit(PLACES))).otherwise(F.length("head") * 0)
-    windows = window_counts(docs, size).withColumn("place", spread).repartition("lang", "head", "place").groupBy(
-        "lang", "head", "place", "last").agg(F.sum("n").alias("n"))
+    common = common_heads(docs, size)
+    windows, home = window_counts(docs, size), ["lang", "head"]
+    if common:
+        home.append("place")
+        windows = windows.withColumn("place", F.when(
+            F.col("head").isin(common), F.pmod(F.xxhash64("last"), F.lit(PLACES))).otherwise(0))
+    windows = windows.repartition(*home).groupBy(*home, "last").agg(F.sum("n").alias("n"))
     # One condition on both columns: apart, that on the key would move below the shuffle,
     # which then ran twice.
     whole = F.when(F.col("n") >= min_count, F.col("last").isNotNull())
@@ -117,8 +118,8 @@ def phrase_counts(docs: DataFrame, size: int = MAX_WORDS, min_count: int = MIN_C
 
     names = [f"w{i + 1}" for i in range(size - 1)]
     words = F.split("head", " ")
-    heads = windows.groupBy("lang", "head", "place").agg(F.sum("n").alias("n"))
-    rare = (F.col("n") < min_count) & ~common
+    heads = windows.groupBy(*home).agg(F.sum("n").alias("n"))
+    rare = (F.col("n") < min_count) & ~F.col("head").isin(common)
     leading = heads.select("lang", "n", words[0].alias("w1"), *(
         F.when(~rare, F.get(words, F.lit(i))).alias(name) for i, name in enumerate(names[1:], 1)))
     # The bits of the grouping id that are set are the trailing columns summed over.

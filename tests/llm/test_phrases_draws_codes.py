@@ -78,6 +78,12 @@ def test_windows_do_not_depend_on_task_chunks(docs, monkeypatch):
     assert sorted(map(tuple, collocations.collocations(docs.repartition(7)).collect())) == whole
 
 
+def test_spread_heads_change_nothing(docs, monkeypatch):
+    whole = sorted(map(tuple, collocations.collocations(docs).collect()))
+    monkeypatch.setattr(collocations, "common_heads", lambda docs, size: ["new york", "the", "is far"])
+    assert sorted(map(tuple, collocations.collocations(docs).collect())) == whole
+
+
 def drawn(rows, target, percent, least):
     """The draw by its definition, by sorting all documents."""
     def features(text):
