@@ -32,8 +32,8 @@ TOP = 2000
 # Lower-case A-Z, write every mark that ends a piece as a full stop, and tabs as blanks.
 PIECE_BYTES = bytes(b + 32 if 65 <= b <= 90 else 46 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else b
                     for b in range(256))
-# Characters of text whose windows a task counts together, about 3 million words.
-COUNTED_CHARS = 16 << 20
+# Characters of text whose windows a task counts together, about 4 million words.
+COUNTED_CHARS = 24 << 20
 # Rows of a record batch that a task hands back.
 OUT_ROWS = 50_000
 # Leading words with more than this share of a sample's windows are spread over so many places.
@@ -53,17 +53,25 @@ def padded_windows(texts: Iterable[str], size: int = MAX_WORDS) -> tuple[list[pa
         found += [np.array([*map(ids.__getitem__, words)], np.int32) for words in word_blocks(data)]
         found.append(np.array([end], np.int32))
     stream = np.concatenate([*found, np.full(size, end, np.int32)])
+    found.clear()
     lead = [stream[i:len(stream) - size + i] for i in range(size)]
     for before, column in enumerate(lead[1:]):
         lead[before + 1] = np.where(lead[before] == end, end, column)
     lead = [column[lead[0] != end] for column in lead]
     # Windows are numbered column by column, so that the numbers stay small whatever the size.
-    code = lead[0].astype(np.int64)
+    # ``steps`` turns them back into words.
+    code, steps = lead[0].astype(np.int64), []
     for column in lead[1:-1]:
-        code = np.unique(code * len(ids) + column, return_inverse=True)[1]
-    _, first, n = np.unique(code * len(ids) + lead[-1], return_index=True, return_counts=True)
+        known, code = np.unique(code * len(ids) + column, return_inverse=True)
+        steps.append(known)
+    code, n = np.unique(code * len(ids) + lead[-1], return_counts=True)
+    places = []
+    for known in [*reversed(steps), None]:
+        code, last = np.divmod(code, len(ids))
+        places.append(last)
+        code = code if known is None else known[code]
     words = pa.array([None, *list(ids)[1:]], pa.binary()).cast(pa.string())
-    return [words.take(pa.array(column[first])) for column in lead], n
+    return [words.take(pa.array(place)) for place in [code, *reversed(places)]], n
 
 
 def window_counts(docs: DataFrame, size: int = MAX_WORDS) -> DataFrame:
