@@ -117,16 +117,17 @@ def phrase_counts(docs: DataFrame, size: int = MAX_WORDS, min_count: int = MIN_C
         home.append("place")
         windows = windows.withColumn("place", F.when(
             F.col("head").isin(common), F.pmod(F.xxhash64("last"), F.lit(PLACES))).otherwise(0))
-    windows = windows.repartition(*home).groupBy(*home, "last").agg(F.sum("n").alias("n"))
-    # One condition on both columns: apart, that on the key would move below the shuffle,
-    # which then ran twice.
+    windows = windows.repartition(*home)
+    # Both aggregates share one shuffle. For that they read the same columns, and no
+    # condition on a key may move below it: hence one condition on ``n`` and ``last``, and
+    # the count of ``last`` further down.
     whole = F.when(F.col("n") >= min_count, F.col("last").isNotNull())
-    longest = windows.where(whole).select(
+    longest = windows.groupBy(*home, "last").agg(F.sum("n").alias("n")).where(whole).select(
         "lang", F.concat_ws(" ", "head", "last").alias("phrase"), F.lit(size).alias("size"), "n")
 
     names = [f"w{i + 1}" for i in range(size - 1)]
     words = F.split("head", " ")
-    heads = windows.groupBy(*home).agg(F.sum("n").alias("n"))
+    heads = windows.groupBy(*home).agg(F.sum("n").alias("n"), F.count("last").alias("whole")).where("whole >= 0")
     rare = (F.col("n") < min_count) & ~F.col("head").isin(common)
     leading = heads.select("lang", "n", words[0].alias("w1"), *(
         F.when(~rare, F.get(words, F.lit(i))).alias(name) for i, name in enumerate(names[1:], 1)))
