@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitesense.operators import metrics as M
+from sitesense.operators.features import CATEGORY_COLUMNS, shared_features
+from sitesense.operators.sampling import label_examples
+from sitesense.plans.labels import all_examples
 from sitesense.sources.tables import Tables
 
 
@@ -68,3 +71,19 @@ def calibration_table(spark: SparkSession, tables_dir: str, bins: int = 10) -> D
     rows, mean outdoor score, observed outdoor rate and their gap. A
     calibrated model has mean score close to the observed rate in every bin."""
     return M.calibration(holdout_scores(spark, tables_dir), outdoor_score(), bins=bins)
+
+
+def holdout_errors_by_slice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each model's errors per source table and per value of every category input, to find
+    where it fails. Every score with an example counts once in each of the nine slices,
+    which come from one scan."""
+    examples = shared_features(label_examples(all_examples(spark, tables_dir, "SOURCE_TABLE"))) \
+        .dropDuplicates(["ROW_ID"])
+    slices = ["SOURCE_TABLE", *(f"{c}_CAT" for c in CATEGORY_COLUMNS)]
+    named = F.array(*(F.struct(F.lit(c).alias("SLICE_NAME"), F.col(c).alias("SLICE_VALUE")) for c in slices))
+    scored = holdout_scores(spark, tables_dir).join(examples.select("ROW_ID", *slices), "ROW_ID")
+    counts = M.confusion_counts(scored.select("MODEL", "Y", "PREDICTION", F.inline(named)),
+                                group=["MODEL", "SLICE_NAME", "SLICE_VALUE"])
+    errors, rows = F.col("FP") + F.col("FN"), F.col("TN") + F.col("FP") + F.col("FN") + F.col("TP")
+    return counts.select("MODEL", "SLICE_NAME", "SLICE_VALUE", rows.alias("ROWS"), F.col("FP").alias("FALSE_OUTDOOR"),
+                         F.col("FN").alias("FALSE_INDOOR"), F.try_divide(errors, rows).alias("ERROR_RATE"))

@@ -39,12 +39,12 @@ TRAINING_COLUMNS = ("ROW_ID", "Y", "ACCURACY", "ACTIVITY_CONFID", "ACTIVITY_STAT
                     "WIFI_CONNECTED_INT")
 
 
-def scoring_feature_rows(sequence: DataFrame) -> DataFrame:
+def scoring_feature_rows(sequence: DataFrame, *carried: str) -> DataFrame:
     """Scoring inputs from measurements with neighbour features: every
     numeric NULL or NaN becomes -1 (the fitted medians are kept for callers
-    that pass unfilled rows to the model)."""
-    shared = FE.shared_features(sequence).select(*SCORING_COLUMNS)
-    return validate_schema(FE.fill_numeric(shared), SCORING_FIELDS)
+    that pass unfilled rows to the model). ``carried`` columns follow as they are."""
+    shared = FE.shared_features(sequence).select(*SCORING_COLUMNS, *carried)
+    return validate_schema(FE.fill_numeric(shared, subset=SCORING_COLUMNS), SCORING_FIELDS)
 
 
 # Extraction columns the scoring inputs are derived from, besides the

@@ -15,7 +15,9 @@ hold-out scoring and batch scoring all feed it the same columns.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -152,6 +154,40 @@ def multi_model_training_job(spark: SparkSession, tables_dir: str,
     return res.summary
 
 
+def compare_saved_models(test: DataFrame, candidates: Sequence[tuple[str, str]], metric: str = "AUC",
+                         target_path: str | None = None) -> DataFrame:
+    """Rank saved models by their metrics on ``test``, rows in the scoring layout with Y.
+
+    ``candidates`` are (name, path) pairs; each model is loaded with its own medians and
+    encoders, and a missing path is an error. Ties go to the earlier candidate. The best one
+    is saved at ``target_path`` if given; otherwise nothing is saved."""
+    models = {name: MD.load_model(path) for name, path in candidates}
+    if len(models) < len(candidates):
+        raise ValueError("candidates need different names")
+    scores = reduce(DataFrame.unionByName, (_holdout_predictions(m, test, name) for name, m in models.items()))
+    found = binary_metrics(scores)
+    # One row per candidate, so that ranking and saving don't score again.
+    metrics = test.sparkSession.createDataFrame(found.collect(), found.schema)
+    order = F.array_position(F.array(*map(F.lit, models)), F.col("MODEL"))
+    ranked = rank_models(metrics, metric, order=order)
+    if target_path:
+        MD.save_model(models[ranked.where("SELECTED").first()["MODEL"]], target_path)
+    return metrics.join(ranked.select("MODEL", "RANK", "SELECTED"), "MODEL").select(
+        "MODEL", *METRIC_COLUMNS, F.col("ROWS").alias("TEST_ROWS"), "RANK", "SELECTED")
+
+
+def compare_saved_models_job(spark: SparkSession, tables_dir: str,
+                             candidates: Sequence[tuple[str, str]] | None = None, metric: str = "AUC",
+                             target_path: str | None = None) -> DataFrame:
+    """Compare models that separate runs saved on the part of the balanced sample that no run
+    trains on. Without ``candidates``, one run fits boosted trees and another a random forest."""
+    if candidates is None:
+        candidates = [(kind, run_training(spark, tables_dir, kinds=(kind,)).model_path)
+                      for kind in ("gbt", "random_forest")]
+    test = _split(prepared_training_rows(balanced_training_set(spark, tables_dir)), DEFAULT_SPLIT_SEED)[1]
+    return compare_saved_models(test, candidates, metric, target_path)
+
+
 def tuned_training_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                        **options) -> DataFrame:
     """Training job with boosted-tree settings chosen by 10-fold CV."""

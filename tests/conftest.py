@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 TABLE_NAMES = ("qb_file", "qd_state", "qd_state_gps", "qd_state_cell", "qd_state_wifi",
                "qd_state_sens", "qd_state_batt", "env_indoor", "env_outdoor", "geo_labeled",
-               "man_labeled", "holdout_scores")
+               "man_labeled", "holdout_scores", "label_origin")
 
 
 def data_dir(name: str) -> str:
