@@ -24,6 +24,8 @@ SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u
 WORD = f"[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^{SPACE}.,;:!?#$%&*|])"
 SPACED_CHUNK = re.compile(f"[{SPACE}]*(?:{WORD}|[^{SPACE}]+)|[{SPACE}]+")
 BARE_CHUNK = re.compile(f"{WORD}|[^{SPACE}]+")
+# A chunk that is one word of plain letters: nothing in it is cut before merging.
+PLAIN_CHUNK = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # Chunks remembered per task: about 100 MB.
 TABLE_ENTRIES = 400_000
 
@@ -59,6 +61,14 @@ def chunking(tokenizer) -> str:
     return "whole"
 
 
+def byte_letters() -> str:
+    """The letter that byte-level vocabularies write for each byte: printable
+    Latin-1 characters stand for themselves, the others follow from U+0100 on."""
+    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    extra = iter(range(0x100, 0x200))
+    return "".join(chr(b if b in plain else next(extra)) for b in range(256))
+
+
 class TextEncoder:
     """Token ids of texts as little-endian unsigned integers of ``width`` bytes."""
 
@@ -69,6 +79,9 @@ class TextEncoder:
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.entries = entries
         self.table: dict[str, bytes] = {}
+        self.letters = dict(enumerate(byte_letters()))
+        self.codes = [i.to_bytes(self.dtype.itemsize, "little")
+                      for i in range(self.tokenizer.get_vocab_size(with_added_tokens=True))]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without any added begin or end token."""
@@ -90,8 +103,21 @@ class TextEncoder:
                 for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
 
     def _learn(self, chunks: list[str]) -> None:
-        """Encode new chunks as one text, with a special token after each. The
-        library treats what stands between special tokens as separate texts."""
+        """Encode new chunks. Plain words go straight to the vocabulary's merges. The others
+        are encoded as one text, with a special token after each: the library treats what
+        stands between special tokens as separate texts."""
+        if self.mode != "whole":
+            merge, codes, others = self.tokenizer.model.tokenize, self.codes, []
+            normal = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+            for chunk in chunks:
+                if PLAIN_CHUNK.fullmatch(chunk):
+                    letters = normal(chunk).encode().decode("latin-1").translate(self.letters)
+                    self.table[chunk] = b"".join([codes[token.id] for token in merge(letters)])
+                else:
+                    others.append(chunk)
+            chunks = others
+            if not chunks:
+                return
         if not self.specials:
             self.table.update(zip(chunks, self._library(chunks)))
             return

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import map_rows, read_table, texts_of
-from .encoding import (SPACE, SPACED_CHUNK, TABLE_ENTRIES, chunking, load_tokenizer,
+from .encoding import (SPACE, SPACED_CHUNK, TABLE_ENTRIES, byte_letters, chunking, load_tokenizer,
                        tokenizer_path)
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -39,14 +39,6 @@ UNIT = regex.compile(
 PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?$%&*#]*)")
 
 
-def byte_letters() -> str:
-    """The letter that byte-level vocabularies write for each byte: printable
-    Latin-1 characters stand for themselves, the others follow from U+0100 on."""
-    plain = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    extra = iter(range(0x100, 0x200))
-    return "".join(chr(b if b in plain else next(extra)) for b in range(256))
-
-
 class PrefixCounter:
     """Token counts at every character of a text, for byte-level BPE files."""
 
