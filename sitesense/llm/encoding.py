@@ -26,8 +26,11 @@ SPACED_CHUNK = re.compile(f"[{SPACE}]*(?:{WORD}|[^{SPACE}]+)|[{SPACE}]+")
 BARE_CHUNK = re.compile(f"{WORD}|[^{SPACE}]+")
 # A chunk that is one word of plain letters: nothing in it is cut before merging.
 PLAIN_CHUNK = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-# Chunks remembered per task: about 100 MB.
+# Chunks whose prefix counts are remembered per task: about 100 MB.
 TABLE_ENTRIES = 400_000
+# Characters of the chunks whose ids are remembered per task: about 150 MB. Counting
+# characters bounds the table for long chunks as well.
+TABLE_CHARS = 8_000_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -72,12 +75,12 @@ def byte_letters() -> str:
 class TextEncoder:
     """Token ids of texts as little-endian unsigned integers of ``width`` bytes."""
 
-    def __init__(self, path: str, entries: int = TABLE_ENTRIES):
+    def __init__(self, path: str, chars: int = TABLE_CHARS):
         self.tokenizer = load_tokenizer(path)
         self.mode = chunking(self.tokenizer)
         self.dtype = id_dtype(self.tokenizer.get_vocab_size(with_added_tokens=True))
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.entries = entries
+        self.chars, self.held = chars, 0
         self.table: dict[str, bytes] = {}
         self.letters = dict(enumerate(byte_letters()))
         self.codes = [i.to_bytes(self.dtype.itemsize, "little")
@@ -88,11 +91,13 @@ class TextEncoder:
         whole = [self.mode == "whole" or any(s in t for s in self.specials) for t in texts]
         pattern = BARE_CHUNK if self.mode == "bare" else SPACED_CHUNK
         cut = [[] if w else pattern.findall(t) for t, w in zip(texts, whole)]
-        if len(self.table) > self.entries:
+        if self.held > self.chars:
             self.table.clear()
+            self.held = 0
         missing = set().union(*cut).difference(self.table)
         if missing:
             self._learn(list(missing))
+            self.held += sum(map(len, missing))
         ids = [b"".join(map(self.table.__getitem__, chunks)) for chunks in cut]
         for i in (i for i, w in enumerate(whole) if w):
             ids[i] = self._library([texts[i]])[0]

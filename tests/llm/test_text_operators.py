@@ -56,6 +56,13 @@ def test_encoder_equals_the_library(name):
         assert np.frombuffer(ids, encoder.dtype).tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_encoder_forgets_long_chunks():
+    encoder = TextEncoder(tokenizer_path(packing.TOKENIZER), chars=10_000)
+    for i in range(40):
+        encoder.encode([chr(0x4E00 + i) * 3000, "word"])
+        assert sum(map(len, encoder.table)) <= 13_004
+
+
 def test_token_files_round_trip(spark, docs):
     path, folder = tokenizer_path(token_files.TOKENIZER), tempfile.mkdtemp(prefix="token-files-")
     rows = sorted(token_files.read_token_files(token_files.write_token_files(docs, path, folder), folder).collect())
