@@ -1,7 +1,10 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before kept. Results are written and read back between
-stages, so that a lost executor never repeats an earlier one."""
+stages, so that a lost executor never repeats an earlier one.
+
+Stages decide by ``doc_id``: rows without one are dropped by the first stage, and rows that
+share one are kept or dropped together."""
 
 from __future__ import annotations
 
@@ -31,7 +34,9 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def distinct_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that an earlier one has."""
     cut = without_repeats(docs, repeated_passages(docs))
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    if "n_chars" in docs.columns:
+        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return cut.select(docs.columns)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
