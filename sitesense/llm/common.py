@@ -3,6 +3,7 @@ results in the cluster's shared folder, and streaming Arrow batches."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -76,4 +77,9 @@ def shared_files(folder: str):
     """The file system that holds ``folder`` and the folder's path in it, for
     files that Spark has no writer for. Works for local paths and URIs alike."""
     from pyarrow import fs
-    return fs.FileSystem.from_uri(folder)
+    return fs.FileSystem.from_uri(arrow_uri(folder))
+
+
+def arrow_uri(folder: str) -> str:
+    """Arrow's name for a folder that Spark reaches through one of Hadoop's S3 clients."""
+    return re.sub(r"^s3[an]://", "s3://", folder)

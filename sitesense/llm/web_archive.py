@@ -26,8 +26,8 @@ from .common import SLICE_ROWS, read_table, shared_files, stored
 
 REVISIT_BYTES = 1000
 INDEX = "page_id long, url string, digest string, record_type string, file string, offset long, length long"
-RECORDS = ("page_id long, url string, payload_bytes long, payload_digest string, "
-           "record_type string, refers_to long, payload binary")
+RECORDS = ("page_id long, payload_bytes long, payload_digest string, record_type string, "
+           "refers_to long, url string, payload binary")
 # Selected records this close to each other are read in one request of bounded size.
 GAP_BYTES = 1 << 16
 REQUEST_BYTES = 1 << 23
@@ -70,7 +70,8 @@ def parse_record(data: bytes) -> dict:
 def with_revisits(pages: DataFrame, least: int = REVISIT_BYTES) -> DataFrame:
     """Add the payload's digest and ``refers_to``: the largest page id among pages
     of equal content of at least ``least`` bytes, NULL for that page itself. Only
-    ids and digests are shuffled to find equal pages."""
+    ids and digests are shuffled to find equal pages. Rows that share an id but not
+    the content are judged by their own content."""
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), html.alias("html"),
                          F.sha1(html.cast("binary")).alias("digest"))
@@ -78,8 +79,8 @@ def with_revisits(pages: DataFrame, least: int = REVISIT_BYTES) -> DataFrame:
     holders = (keys.groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n"))
                .where("n > 1").drop("n"))
     revisits = (keys.join(holders, "digest").where("page_id < holder")
-                .select("page_id", F.col("holder").alias("refers_to")).distinct())
-    return pages.join(revisits, "page_id", "left")
+                .select("page_id", "digest", F.col("holder").alias("refers_to")).distinct())
+    return pages.join(revisits, ["page_id", "digest"], "left")
 
 
 def write_archives(pages: DataFrame, folder: str, least: int = REVISIT_BYTES) -> DataFrame:
@@ -115,9 +116,9 @@ def read_records(selected: DataFrame, folder: str, payloads: bool = True) -> Dat
     range and sorted, so that each task reads forward through few files."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = shared_files(folder)
-        schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()),
-                            ("payload_digest", pa.string()), ("record_type", pa.string()),
-                            ("refers_to", pa.int64()), ("payload", pa.binary())])
+        schema = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()),
+                            ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string()),
+                            ("payload", pa.binary())])
         for batch in batches:
             for group in coalesced(batch.to_pylist()):
                 first, last = group[0], group[-1]
