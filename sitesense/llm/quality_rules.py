@@ -87,16 +87,16 @@ def quality_statistics(docs: DataFrame) -> DataFrame:
             part_low, part_high = band(min(len(data), CHUNK_BYTES))
             kept = not failed and low <= whole <= high and part_low <= min(parts) and max(parts) <= part_high
             return (len(words), sum(map(len, words)), sum(map(text.count, SYMBOLS)), repeated_lines(text),
-                    repeated, whole, min(parts), max(parts), failed, kept)
+                    repeated, failed, kept, whole, min(parts), max(parts))
 
-        names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "ratio",
-                 "lowest_chunk_ratio", "highest_chunk_ratio", "base_failed", "kept")
+        names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+                 "ratio", "lowest_chunk_ratio", "highest_chunk_ratio")
         return lambda rows: {"doc_id": rows["doc_id"],
                              **dict(zip(names, zip(*map(statistics, rows["text"]))))}
 
     return map_rows(texts_of(docs), "doc_id long, n_words long, word_chars long, n_symbols long, "
-                    "n_dup_lines long, n_repeat_words long, ratio double, lowest_chunk_ratio double, "
-                    "highest_chunk_ratio double, base_failed boolean, kept boolean", start)
+                    "n_dup_lines long, n_repeat_words long, base_failed boolean, kept boolean, ratio double, "
+                    "lowest_chunk_ratio double, highest_chunk_ratio double", start)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
