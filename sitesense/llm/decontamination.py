@@ -11,6 +11,7 @@ shingles must occur, and equal values must be replaced by equal ones.
 
 Items with fewer than three plain words in their first forty are only found with their
 own values. A capitalised first word isn't plain, as it looks like a name inside a sentence.
+Items of fewer than five words have no such window; they are found word for word.
 
 Everything runs as DataFrame expressions in the JVM."""
 
@@ -48,11 +49,11 @@ def template(typed: Column) -> Column:
     return F.regexp_replace(typed, rf"(?<=[{NAME}-{UNIT}])[^ ]+", "")
 
 
-def shingles(words: Column) -> Column:
-    """All windows of five words, as strings."""
-    last = F.size(words) - SHINGLE
+def shingles(words: Column, size: int = SHINGLE) -> Column:
+    """All windows of ``size`` words, as strings."""
+    last = F.size(words) - size
     return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-                                         lambda i: F.array_join(F.slice(words, i + 1, SHINGLE), " "))
+                                         lambda i: F.array_join(F.slice(words, i + 1, size), " "))
                   ).otherwise(F.array().cast("array<string>"))
 
 
@@ -133,12 +134,27 @@ def typed_items(benchmark: DataFrame) -> DataFrame:
     return items.where(F.size(F.split("item", " ")) >= SHINGLE)
 
 
+def verbatim_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame | None:
+    """Documents that hold items of fewer than five words, joined by the words themselves
+    whatever their case. None if there are no such items."""
+    plain = F.translate(typed_words(F.coalesce(F.col("text").cast("string"), F.lit(""))), NAME + NUMBER + UNIT, "")
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), plain.alias("phrase"))
+    items = items.where((F.col("phrase") != "") & (F.size(F.split("phrase", " ")) < SHINGLE))
+    sizes = sorted(row[0] for row in items.select(F.size(F.split("phrase", " "))).distinct().collect())
+    if not sizes:
+        return None
+    phrases = F.transform(F.array(F.split(plain, " ")), lambda words: F.array_distinct(
+        F.concat(*(shingles(words, size) for size in sizes))))
+    return (docs.select("doc_id", F.explode(F.element_at(phrases, 1)).alias("phrase")).join(items, "phrase")
+            .select("doc_id", "item_id", F.lit(1.0).alias("similarity"), F.lit(False).alias("altered")).distinct())
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Documents that contain a benchmark item: ``doc_id``, ``item_id``, the share of the
     item's template shingles found (``similarity``) and whether values were replaced
     (``altered``). One row per document and item. NULL and empty texts contain nothing.
-    Items of fewer than five words are too general to search for."""
-    docs = texts_of(docs)
+    Rows without an id can't be named and are left out."""
+    docs = texts_of(docs).where("doc_id is not null")
     items = typed_items(benchmark)
     # Consecutive windows hold one that lies inside any nine words. Shorter items need closer ones.
     shortest = items.select(F.min(F.size(F.split("item", " ")))).first()[0] or 2 * SHINGLE
@@ -150,7 +166,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
         "item_id", "at", F.xxhash64("window").alias("hash")).distinct()
     hits = stored(places.join(keys, "hash").select(
         "doc_id", "item_id", (F.col("place") - F.col("at")).alias("begin")).distinct(), "leak-places")
-    return verified(docs, hits, items, similarity)
+    found, short = verified(docs, hits, items, similarity), verbatim_leaks(docs, benchmark)
+    return found if short is None else found.unionByName(short)
 
 
 def verified(docs: DataFrame, hits: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
