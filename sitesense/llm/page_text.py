@@ -6,7 +6,9 @@ groups of slots become one repeated group. The structures of a host are aligned
 one after the other: what only some pages have becomes optional, and a text that
 differs between pages becomes an open slot, while a text that all pages share stays
 part of the template. The result is the host's wrapper, a regular expression without
-alternatives. Articles are the open slots outside menus, adverts and the like.
+alternatives. The article reaches from the first to the last open slot outside menus,
+adverts and the like. Texts before and after it that all pages share are the template's own,
+unless they stand in one element with open slots.
 
 Each task first aligns its own pages to one wrapper per host, and equal wrappers are
 merged before those of different tasks are aligned. A host with a third of all pages
@@ -62,8 +64,6 @@ def naming(words: str) -> re.Pattern:
 
 BOILERPLATE_NAMES = naming(f"{OTHER_TEXTS}|{PAGE_PARTS}")
 OTHER_ARTICLES = naming(OTHER_TEXTS)
-# A text on every page of a host is the template's own from this many pages on.
-TEMPLATE_PAGES = 5
 LONGEST_GROUP = 4
 
 
@@ -117,9 +117,15 @@ def blocks(page: str) -> list[tuple[str, str]]:
     return out
 
 
+def block_key(slot: str, text: str) -> str:
+    """A short key of a text in a slot."""
+    from xxhash import xxh64_hexdigest
+    return xxh64_hexdigest(f"{slot}\n{text}".encode("utf-8", "replace"))
+
+
 def structure(found: list[tuple[str, str]]) -> list[tuple]:
-    """A page's wrapper: groups ``(slots, repeated, optional, text)``. ``text`` is the
-    text of a slot that occurs once, and None for open slots."""
+    """A page's wrapper: groups ``(slots, repeated, optional, texts)``. ``texts`` are the
+    keys of the group's blocks, and None for open slots."""
     slots, out, at = [slot for slot, _ in found], [], 0
     while at < len(slots):
         for size in range(1, LONGEST_GROUP + 1):
@@ -127,11 +133,10 @@ def structure(found: list[tuple[str, str]]) -> list[tuple]:
             while slots[end:end + size] == unit:
                 end += size
             if end > at + size:
-                out.append((tuple(unit), True, False, None))
                 break
         else:
-            end = at + 1
-            out.append(((slots[at],), False, False, found[at][1]))
+            unit, end = slots[at:at + 1], at + 1
+        out.append((tuple(unit), end > at + len(unit), False, [block_key(*block) for block in found[at:end]]))
         at = end
     return out
 
@@ -179,21 +184,30 @@ def in_article(slot: str) -> bool:
     return any(label.partition(".")[0] in ARTICLE for label in slot.split("/"))
 
 
-def article_slots(wrapper: list[tuple], pages: int) -> tuple[list[str], list[str]]:
-    """The wrapper's slots outside boilerplate, and the template's own blocks in them, as
-    slot and text on two lines: those that all pages share, unless all of the pages' texts
-    are the same. What lies in an article or main element is never the template's."""
+def container(slot: str) -> str:
+    """The element around a slot's own."""
+    return slot.rpartition("/")[0]
+
+
+def article_slots(wrapper: list[tuple]) -> tuple[list[str], list[str]]:
+    """The wrapper's slots outside boilerplate, and the keys of the template's own blocks in
+    them: those that all pages share, before the first or after the last open slot. What
+    stands in one element with open slots, or in an article or main element, is never the
+    template's. Without open slots there is no telling, and nothing is."""
     slots = {slot for group in wrapper for slot in group[0] if not is_boilerplate(slot)}
     groups = [group for group in wrapper if slots.intersection(group[0])]
-    fixed = [group for group in groups if group[3] is not None and not in_article(group[0][0])]
-    own = pages >= TEMPLATE_PAGES and len(fixed) < len(groups)
-    return sorted(slots), sorted({f"{group[0][0]}\n{group[3]}" for group in fixed}) if own else []
+    opened = [i for i, group in enumerate(groups) if group[3] is None]
+    around = groups[:opened[0]] + groups[opened[-1] + 1:] if opened else []
+    shared = {container(slot) for i in opened for slot in groups[i][0]}
+    return sorted(slots), sorted({key for group in around for key in group[3]
+                                  if not any(in_article(slot) or container(slot) in shared for slot in group[0])})
 
 
 def article_text(page: str, slots: set[str], fixed: set[str]) -> str:
     """The page's blocks in article slots but the template's own, joined by blanks. Where
     some of them lie in an article or main element, only those count."""
-    found = [(slot, text) for slot, text in blocks(page) if slot in slots and f"{slot}\n{text}" not in fixed]
+    found = [(slot, text) for slot, text in blocks(page)
+             if slot in slots and not (fixed and block_key(slot, text) in fixed)]
     marked = [text for slot, text in found if in_article(slot)]
     return " ".join(marked or [text for _, text in found])
 
@@ -228,7 +242,7 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
             groups = [(tuple(slots), *rest) for slots, *rest in json.loads(text)]
             wrapper = groups if wrapper is None else align(wrapper, groups)
         n = int(rows["pages"].sum())
-        slots, fixed = article_slots(wrapper, n)
+        slots, fixed = article_slots(wrapper)
         return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [json.dumps(wrapper)], "pages": [n],
                              "slots": [slots], "fixed": [fixed]})
 

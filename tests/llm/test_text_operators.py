@@ -14,6 +14,7 @@ import pytest
 
 from sitesense.llm import (decontamination, license_scan, packing, page_text, quality_rules,
                            repeated_passages, simhash, token_counts, token_files, web_archive)
+from sitesense.llm.common import arrow_uri
 from sitesense.llm.encoding import TextEncoder, load_tokenizer, tokenizer_path
 
 PIECES = ["a", "the", " ", "  ", "\n", "\t", "'s", "'re", "'", " 'll", "é", "日本語", "1234", "!", "\x1c", "\xa0",
@@ -256,9 +257,9 @@ def extracted(spark, page, n=6):
     return [r["text"] for r in page_text.extract_text(pages).orderBy("page_id").collect()]
 
 
-def test_shared_paragraph_keeps_the_others(spark):
+def test_shared_paragraph_of_an_article_stays(spark):
     page = ("<div id=content><h1>Head #</h1><p>By our staff</p><figure>Caption #</figure><p>One #</p><p>Two #</p></div>")
-    assert extracted(spark, page) == [f"Head {c} Caption {c} One {c} Two {c}" for c in "abcdef"]
+    assert extracted(spark, page) == [f"Head {c} By our staff Caption {c} One {c} Two {c}" for c in "abcdef"]
 
 
 @pytest.mark.parametrize("page", [
@@ -284,3 +285,44 @@ def test_repeated_window_words_equal_brute_force():
                                       quality_rules.quality_statistics, license_scan.scan_licenses])
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_page_text_is_the_same_for_any_number_of_pages(spark):
+    # Made-up pages without telling names: a menu, an article with a fixed line, and an imprint.
+    page = ("<div><ul><li>Home</li><li>News</li></ul></div><div><h1>Head #</h1><p>By our staff</p><p>One #</p></div>"
+            "<div><table><tr><td>Imprint</td></tr></table></div>")
+    for n in (2, 4, 5, 9):
+        assert extracted(spark, page, n) == [f"Head {c} By our staff One {c}" for c in "abcdefghi"[:n]]
+
+
+def test_pages_that_share_an_id_keep_their_content(spark):
+    # Made-up pages: two contents under one id, each also on a later page.
+    rows = [(1, "a" * 1000), (1, "b" * 1000), (2, "a" * 1000), (3, "c" * 1000), (1, "d" * 1000)]
+    pages = spark.createDataFrame([(i, None, html) for i, html in rows], "page_id long, url string, html string")
+    folder = tempfile.mkdtemp(prefix="archives-")
+    got = web_archive.read_records(web_archive.write_archives(pages, folder), folder).collect()
+    assert {bytes(r["payload"]).decode()[0] for r in got if r["payload"] is not None} == set("abcd")
+    assert sorted((r["page_id"], r["refers_to"]) for r in got if r["refers_to"] is not None) == [(1, 2)]
+
+
+def test_token_files_tell_negative_ids_from_missing_ones(spark):
+    docs = spark.createDataFrame([(-1, "one"), (None, "two words"), (0, "zero"), (None, None)], "doc_id long, text string")
+    folder = tempfile.mkdtemp(prefix="tokens-")
+    parts = token_files.write_token_files(docs, tokenizer_path(token_files.TOKENIZER), folder)
+    got = token_files.read_token_files(parts, folder).orderBy("start").collect()
+    assert [r["doc_id"] for r in got] == [None, None, -1, 0]
+
+
+def test_short_items_are_found_word_for_word(spark):
+    benchmark = spark.createDataFrame([(1, "Who wrote Hamlet first?"), (2, "12 apples"), (3, "?"), (4, None)],
+                                      "item_id long, text string")
+    docs = spark.createDataFrame([(1, "They asked: who wrote Hamlet first, and why"), (2, "who wrote Faust first"),
+                                  (3, "12 apples"), (4, "12.5 apples"), (5, None), (None, "12 apples")],
+                                 "doc_id long, text string")
+    got = decontamination.find_leaks(docs, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["altered"]) for r in got) == [(1, 1, False), (3, 2, False)]
+
+
+def test_folders_of_hadoop_s3_clients():
+    assert arrow_uri("s3a://bucket/folder") == "s3://bucket/folder"
+    assert arrow_uri("/shared/s3a://x") == "/shared/s3a://x"
