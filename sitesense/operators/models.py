@@ -130,16 +130,16 @@ def label_auc_evaluator() -> BinaryClassificationEvaluator:
 
 def cross_validate(train: DataFrame, kind: str, grid: Sequence[tuple[str, Sequence]],
                    fold_col: str, folds: int = 10, parallelism: int = 8,
-                   seed: int = MODEL_SEED):
+                   seed: int = MODEL_SEED, partitions: int = FIT_PARTITIONS):
     """Cross-validate ``kind`` over ``grid`` with the folds given by
     ``fold_col`` (a seeded hash of the row key, so copies share a fold and
     the folds do not depend on partitioning). Grid points are fitted
-    ``parallelism`` at a time. Returns the fitted ``CrossValidatorModel``
-    (its best model refitted on all of ``train``) and one row per grid point
+    ``parallelism`` at a time on rows dealt over ``partitions``. Returns the
+    fitted ``CrossValidatorModel`` (its best model refitted on all of ``train``) and one row per grid point
     with the point's values and its mean fold metric."""
     est = classifier(kind, seed)
     maps = param_grid(est, grid)
-    train = fixed_layout(train.select("ROW_ID", LABEL_COL, FEATURES_COL, fold_col))
+    train = fixed_layout(train.select("ROW_ID", LABEL_COL, FEATURES_COL, fold_col), partitions)
     cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=label_auc_evaluator(),
                         numFolds=folds, foldCol=fold_col, parallelism=parallelism, seed=seed)
     fitted = cv.fit(train)

@@ -15,7 +15,8 @@ hold-out scoring and batch scoring all feed it the same columns.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -40,7 +41,7 @@ from sitesense.plans.features import (
 )
 from sitesense.plans.labels import TRAINING_EXTRACT_FIELDS, balanced_training_set
 from sitesense.session import checkpoint_dir, join_path, new_work_dir
-from sitesense.sources.schema import validate_schema
+from sitesense.sources.schema import read_schema, struct_of, validate_schema, write_schema
 from sitesense.sources.tables import write_table
 
 METRIC_COLUMNS = ("ACCURACY", "F1", "WEIGHTED_PRECISION", "WEIGHTED_RECALL", "AUC")
@@ -79,12 +80,17 @@ def _holdout_predictions(model: PipelineModel, test: DataFrame, name: str) -> Da
 def run_training(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                  kinds: tuple[str, ...] = ("gbt",), tune: bool = False, metric: str = "AUC",
                  sample_seed: int = DEFAULT_SAMPLE_SEED, split_seed: int = DEFAULT_SPLIT_SEED,
-                 folds: int = 10, parallelism: int = 8, model_seed: int = MD.MODEL_SEED
-                 ) -> TrainingResult:
+                 folds: int = 10, parallelism: int = 8, model_seed: int = MD.MODEL_SEED,
+                 partitions: int = MD.FIT_PARTITIONS, snapshot: str | None = None,
+                 grids: Mapping[str, Sequence] | None = None) -> TrainingResult:
     """Balanced sample -> features (medians and encoders fitted on the
     sample) -> seeded 80/20 split -> fit each model kind on the 80% part
-    (boosted trees optionally tuned by cross-validation) -> metrics on the
-    20% part -> save the best model by ``metric`` (ties to 'gbt')."""
+    (with ``tune``, with the best settings of its grid by cross-validation) ->
+    metrics on the 20% part -> save the best model by ``metric`` (ties to 'gbt').
+
+    Trees are fitted on rows dealt over ``partitions``; large clusters need more.
+    The stored extract is checked against the schema stored at ``snapshot``; without
+    one, the run stores the expected fields beside its tables and checks those."""
     if metric not in METRIC_NAMES:
         raise ValueError(f"metric must be one of {METRIC_NAMES}")
     # Boosted trees checkpoint their working state into the shared folder.
@@ -92,7 +98,8 @@ def run_training(spark: SparkSession, tables_dir: str, output_dir: str | None =
     out = output_dir or new_work_dir(spark, "training")
     extract_path = write_table(balanced_training_set(spark, tables_dir, sample_seed),
                                join_path(out, "df_extract_training"))
-    extract = validate_schema(spark.read.parquet(extract_path), TRAINING_EXTRACT_FIELDS)
+    snapshot = snapshot or write_schema(spark, struct_of(TRAINING_EXTRACT_FIELDS), join_path(out, "schema_extract_training"))
+    extract = validate_schema(spark.read.parquet(extract_path), read_schema(spark, snapshot))
     prepared = prepared_training_rows(extract)
     state = fit_feature_state(prepared)
     write_table(training_feature_rows(prepared, state), join_path(out, "df_transform_training"))
@@ -100,18 +107,16 @@ def run_training(spark: SparkSession, tables_dir: str, output_dir: str | None =
     stages = state.stages(prepared)
     train, test, n_train, n_test = _split(prepared, split_seed)
     features = PipelineModel(stages)
-    x_train = MD.fixed_layout(features.transform(train).select("ROW_ID", MD.LABEL_COL, MD.FEATURES_COL))
+    x_train = MD.fixed_layout(features.transform(train).select("ROW_ID", MD.LABEL_COL, MD.FEATURES_COL), partitions)
 
     candidates: dict[str, PipelineModel] = {}
-    tuned: dict[str, object] = {}
+    tuned: dict[str, Mapping] = {}
     for kind in kinds:
-        if tune and kind == "gbt":
+        if tune:
+            grid = (grids or GRIDS)[kind]
             cv_train = x_train.withColumn("_FOLD", fold_column("ROW_ID", split_seed, folds))
-            fitted, rows = MD.cross_validate(cv_train, kind, MD.BOOSTED_TREES_GRID, "_FOLD",
-                                             folds, parallelism, model_seed)
-            tuned = MD.best_point(rows, MD.BOOSTED_TREES_GRID)
-            best = MD.classifier(kind, model_seed, **{k: v for k, v in tuned.items()
-                                                     if k != "metric"}).fit(x_train)
+            fitted, rows = MD.cross_validate(cv_train, kind, grid, "_FOLD", folds, parallelism, model_seed, partitions)
+            tuned[kind], best = MD.best_point(rows, grid), fitted.bestModel
         else:
             best = MD.classifier(kind, model_seed).fit(x_train)
         candidates[kind] = MD.with_classifier(stages, best)
@@ -129,11 +134,13 @@ def run_training(spark: SparkSession, tables_dir: str, output_dir: str | None =
                .select("MODEL", *METRIC_COLUMNS, F.lit(n_train).cast("long").alias("TRAIN_ROWS"),
                        F.lit(n_test).cast("long").alias("TEST_ROWS"), "SELECTED"))
     if tuned:
-        summary = summary.select(
-            "*", F.lit(int(tuned["maxDepth"])).alias("MAX_DEPTH"),
-            F.lit(float(tuned["stepSize"])).alias("STEP_SIZE"),
-            F.lit(int(tuned["minInstancesPerNode"])).alias("MIN_INSTANCES_PER_NODE"),
-            F.lit(float(tuned["metric"])).alias("CV_AUC"))
+        # A setting is NULL for model kinds without it.
+        names = {k: [n for n, _ in (grids or GRIDS)[k]] for k in tuned}
+        for name in dict.fromkeys(n for own in names.values() for n in own):
+            value = F.coalesce(*(F.when(F.col("MODEL") == k, F.lit(tuned[k][name])) for k in tuned if name in names[k]))
+            summary = summary.withColumn(re.sub(r"(?=[A-Z])", "_", name).upper(), value)
+        summary = summary.withColumn("CV_AUC", F.coalesce(
+            *(F.when(F.col("MODEL") == k, F.lit(float(tuned[k]["metric"]))) for k in tuned)))
     return TrainingResult(out, model_path, summary, candidates[selected], selected, state,
                           test, train, candidates)
 
@@ -195,6 +202,13 @@ def tuned_training_job(spark: SparkSession, tables_dir: str, output_dir: str | N
     return res.summary.drop("SELECTED")
 
 
+def tuned_forest_training_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
+                              **options) -> DataFrame:
+    """Training job with random-forest settings chosen by 10-fold CV."""
+    res = run_training(spark, tables_dir, output_dir, kinds=("random_forest",), tune=True, **options)
+    return res.summary.drop("SELECTED")
+
+
 def score_labelled_holdout(spark: SparkSession, tables_dir: str,
                            output_dir: str | None = None) -> DataFrame:
     """The training job's test part scored by its model, in the hold-out
@@ -272,7 +286,7 @@ GRIDS = {"random_forest": MD.RANDOM_FOREST_GRID, "gbt": MD.BOOSTED_TREES_GRID}
 
 def run_tuning(spark: SparkSession, tables_dir: str, kind: str, output_dir: str | None = None,
                split_seed: int = DEFAULT_SPLIT_SEED, folds: int = 10, parallelism: int = 8,
-               seed: int = MD.MODEL_SEED) -> tuple[list[tuple], dict]:
+               seed: int = MD.MODEL_SEED, partitions: int = MD.FIT_PARTITIONS) -> tuple[list[tuple], dict]:
     """Cross-validate ``kind`` over its grid on the 80% training part of the
     training features, refit the best point on that part and save it."""
     checkpoint_dir(spark)
@@ -283,7 +297,7 @@ def run_tuning(spark: SparkSession, tables_dir: str, kind: str, output_dir: str
     train, _, _, _ = _split(prepared, split_seed)
     x_train = PipelineModel(stages).transform(train) \
         .withColumn("_FOLD", fold_column("ROW_ID", split_seed, folds))
-    fitted, rows = MD.cross_validate(x_train, kind, GRIDS[kind], "_FOLD", folds, parallelism, seed)
+    fitted, rows = MD.cross_validate(x_train, kind, GRIDS[kind], "_FOLD", folds, parallelism, seed, partitions)
     best = MD.best_point(rows, GRIDS[kind])
     MD.save_model(MD.with_classifier(stages, fitted.bestModel), join_path(out, "model"))
     return rows, best
