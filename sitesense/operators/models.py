@@ -102,9 +102,16 @@ def top_importances(model, names: Sequence[str], top: int = 10) -> list[tuple[in
     return [(r + 1, names[i], float(imp[i])) for r, i in enumerate(order)]
 
 
-# Partitions of the rows that trees are fitted on. Each tree level is one Spark
-# job over all of them, so a large training set needs more, a small one few.
+# Partitions of the rows that trees are fitted on: so many at least, more for large
+# training sets, as each tree level is one Spark job in which a task reads a partition.
 FIT_PARTITIONS = 8
+ROWS_PER_FIT_PARTITION = 100_000
+
+
+def fit_partitions(rows: int) -> int:
+    """Partitions to fit trees on ``rows`` rows. They depend on nothing else, so that the
+    same rows give the same trees."""
+    return max(FIT_PARTITIONS, -(-rows // ROWS_PER_FIT_PARTITION))
 
 
 def fixed_layout(df: DataFrame, partitions: int = FIT_PARTITIONS, key: str = "ROW_ID") -> DataFrame:

@@ -81,14 +81,15 @@ def run_training(spark: SparkSession, tables_dir: str, output_dir: str | None =
                  kinds: tuple[str, ...] = ("gbt",), tune: bool = False, metric: str = "AUC",
                  sample_seed: int = DEFAULT_SAMPLE_SEED, split_seed: int = DEFAULT_SPLIT_SEED,
                  folds: int = 10, parallelism: int = 8, model_seed: int = MD.MODEL_SEED,
-                 partitions: int = MD.FIT_PARTITIONS, snapshot: str | None = None,
+                 partitions: int | None = None, snapshot: str | None = None,
                  grids: Mapping[str, Sequence] | None = None) -> TrainingResult:
     """Balanced sample -> features (medians and encoders fitted on the
     sample) -> seeded 80/20 split -> fit each model kind on the 80% part
     (with ``tune``, with the best settings of its grid by cross-validation) ->
     metrics on the 20% part -> save the best model by ``metric`` (ties to 'gbt').
 
-    Trees are fitted on rows dealt over ``partitions``; large clusters need more.
+    Trees are fitted on rows dealt over ``partitions``, by default as many as the number
+    of rows asks for.
     The stored extract is checked against the schema stored at ``snapshot``; without
     one, the run stores the expected fields beside its tables and checks those."""
     if metric not in METRIC_NAMES:
@@ -107,6 +108,7 @@ def run_training(spark: SparkSession, tables_dir: str, output_dir: str | None =
     stages = state.stages(prepared)
     train, test, n_train, n_test = _split(prepared, split_seed)
     features = PipelineModel(stages)
+    partitions = partitions or MD.fit_partitions(n_train)
     x_train = MD.fixed_layout(features.transform(train).select("ROW_ID", MD.LABEL_COL, MD.FEATURES_COL), partitions)
 
     candidates: dict[str, PipelineModel] = {}
@@ -251,7 +253,8 @@ def _fit_on_training_features(spark: SparkSession, tables_dir: str, kind: str,
     state = fit_feature_state(prepared)
     stages = state.stages(prepared)
     assembled = MD.fixed_layout(
-        PipelineModel(stages).transform(prepared).select("ROW_ID", MD.LABEL_COL, MD.FEATURES_COL))
+        PipelineModel(stages).transform(prepared).select("ROW_ID", MD.LABEL_COL, MD.FEATURES_COL),
+        MD.fit_partitions(prepared.count()))
     fitted = MD.classifier(kind, seed).fit(assembled)
     model = MD.with_classifier(stages, fitted)
     MD.save_model(model, join_path(out, "model"))
@@ -286,7 +289,7 @@ GRIDS = {"random_forest": MD.RANDOM_FOREST_GRID, "gbt": MD.BOOSTED_TREES_GRID}
 
 def run_tuning(spark: SparkSession, tables_dir: str, kind: str, output_dir: str | None = None,
                split_seed: int = DEFAULT_SPLIT_SEED, folds: int = 10, parallelism: int = 8,
-               seed: int = MD.MODEL_SEED, partitions: int = MD.FIT_PARTITIONS) -> tuple[list[tuple], dict]:
+               seed: int = MD.MODEL_SEED, partitions: int | None = None) -> tuple[list[tuple], dict]:
     """Cross-validate ``kind`` over its grid on the 80% training part of the
     training features, refit the best point on that part and save it."""
     checkpoint_dir(spark)
@@ -294,10 +297,11 @@ def run_tuning(spark: SparkSession, tables_dir: str, kind: str, output_dir: str
     prepared = training_rows(spark, tables_dir)
     state = fit_feature_state(prepared)
     stages = state.stages(prepared)
-    train, _, _, _ = _split(prepared, split_seed)
+    train, _, n_train, _ = _split(prepared, split_seed)
     x_train = PipelineModel(stages).transform(train) \
         .withColumn("_FOLD", fold_column("ROW_ID", split_seed, folds))
-    fitted, rows = MD.cross_validate(x_train, kind, GRIDS[kind], "_FOLD", folds, parallelism, seed, partitions)
+    fitted, rows = MD.cross_validate(x_train, kind, GRIDS[kind], "_FOLD", folds, parallelism, seed,
+                                     partitions or MD.fit_partitions(n_train))
     best = MD.best_point(rows, GRIDS[kind])
     MD.save_model(MD.with_classifier(stages, fitted.bestModel), join_path(out, "model"))
     return rows, best

@@ -19,3 +19,7 @@ def test_same_rows_in_other_partitions_give_the_same_trees(spark, kind, small):
     trees = [MD.classifier(kind, **small).fit(MD.fixed_layout(stored)).toDebugString.split("\n", 1)[1]
              for stored in (rows.coalesce(1), rows.repartition(5), rows.orderBy(F.desc("ROW_ID")))]
     assert trees[0] == trees[1] == trees[2]
+
+
+def test_large_training_sets_are_dealt_over_more_partitions():
+    assert [MD.fit_partitions(n) for n in (0, 26_000, 800_001, 16_000_000)] == [8, 8, 9, 160]
