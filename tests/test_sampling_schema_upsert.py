@@ -95,6 +95,25 @@ def test_replace_files(spark):
     assert read_bucketed(spark, table).columns == ["ID_FILE", "V"]
 
 
+def test_large_file_is_replaced_by_several_tasks(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "t")
+    rows = spark.range(2000).select((F.col("id") % 2).alias("ID_FILE"), F.col("id").alias("V"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        write_bucketed(rows, table, buckets=1)
+        out = replace_files(spark, table, [1], rows)
+        written = out.select("ID_FILE", F.input_file_name()).distinct().groupBy("ID_FILE").count().collect()
+        assert sorted(out.collect()) == sorted(rows.collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    # Both the replaced file and the one that stays.
+    assert [r["count"] > 3 for r in written] == [True, True]
+
+
 @pytest.mark.parametrize("step", ["_write_version", "_commit"])
 @pytest.mark.parametrize("after", [False, True])
 def test_stopped_refresh_keeps_other_files(spark, monkeypatch, step, after):
