@@ -110,6 +110,8 @@ def run_training(spark: SparkSession, tables_dir: str, output_dir: str | None =
     features = PipelineModel(stages)
     partitions = partitions or MD.fit_partitions(n_train)
     x_train = MD.fixed_layout(features.transform(train).select("ROW_ID", MD.LABEL_COL, MD.FEATURES_COL), partitions)
+    # Every fit passes over these rows several times.
+    x_train.persist()
 
     candidates: dict[str, PipelineModel] = {}
     tuned: dict[str, Mapping] = {}
@@ -122,6 +124,7 @@ def run_training(spark: SparkSession, tables_dir: str, output_dir: str | None =
         else:
             best = MD.classifier(kind, model_seed).fit(x_train)
         candidates[kind] = MD.with_classifier(stages, best)
+    x_train.unpersist()
 
     preds = None
     for kind, model in candidates.items():

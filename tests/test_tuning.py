@@ -23,3 +23,22 @@ def test_extract_is_checked_against_the_stored_schema(spark, tmp_path):
     path = write_schema(spark, struct_of([("NOT_IN_THE_EXTRACT", "int")]), str(tmp_path / "schema"))
     with pytest.raises(SchemaMismatch):
         training.run_training(spark, data_dir("sf0.001"), snapshot=path)
+
+
+def test_training_rows_are_kept_until_all_models_are_fitted(spark, monkeypatch):
+    make, given = training.MD.classifier, []
+
+    def watched(kind, seed):
+        model = make(kind, seed, maxDepth=1)
+        fit = model.fit
+
+        def keep_and_fit(rows):
+            given.append((rows, rows.storageLevel.useMemory))
+            return fit(rows)
+        model.fit = keep_and_fit
+        return model
+
+    monkeypatch.setattr(training.MD, "classifier", watched)
+    training.run_training(spark, data_dir("sf0.001"), kinds=("random_forest", "gbt"))
+    assert [stored for _, stored in given] == [True, True]
+    assert not given[0][0].storageLevel.useMemory
