@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 from conftest import data_dir
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from sitesense.plans import training
 from sitesense.sources.schema import SchemaMismatch, struct_of, write_schema
@@ -42,3 +44,21 @@ def test_training_rows_are_kept_until_all_models_are_fitted(spark, monkeypatch):
     training.run_training(spark, data_dir("sf0.001"), kinds=("random_forest", "gbt"))
     assert [stored for _, stored in given] == [True, True]
     assert not given[0][0].storageLevel.useMemory
+
+
+def test_rows_are_computed_once_for_all_folds_and_grid_points(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<double>")
+    def features(i):
+        computed.add(1)
+        return [float(i % 7), float(i % 5)]
+
+    training.checkpoint_dir(spark)
+    rows = spark.range(200).select(
+        F.col("id").alias("ROW_ID"), (F.col("id") % 7 > 3).cast("int").alias("Y"),
+        array_to_vector(features("id")).alias(training.MD.FEATURES_COL), (F.col("id") % 2).cast("int").alias("FOLD"))
+    grid = (("maxDepth", (1, 3)), ("numTrees", (2,)))
+    _, points = training.MD.cross_validate(rows, "random_forest", grid, "FOLD", folds=2, partitions=2)
+    assert [point[:2] for point in points] == [(1, 2), (3, 2)]
+    assert computed.value == 200
