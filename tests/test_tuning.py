@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 from conftest import data_dir
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -62,3 +63,34 @@ def test_rows_are_computed_once_for_all_folds_and_grid_points(spark):
     _, points = training.MD.cross_validate(rows, "random_forest", grid, "FOLD", folds=2, partitions=2)
     assert [point[:2] for point in points] == [(1, 2), (3, 2)]
     assert computed.value == 200
+
+
+@pytest.fixture
+def labelled_points(spark):
+    training.checkpoint_dir(spark)
+    return spark.range(400).select(
+        F.col("id").alias("ROW_ID"), (F.col("id") % 7).between(2, 4).cast("int").alias("Y"),
+        array_to_vector(F.array((F.col("id") % 7).cast("double"), (F.col("id") % 5).cast("double")))
+        .alias(training.MD.FEATURES_COL), (F.col("id") % 3).cast("int").alias("FOLD"))
+
+
+def test_fits_of_small_folds_run_on_one_partition(labelled_points, monkeypatch):
+    fit, dealt = RandomForestClassifier._fit, []
+
+    def count_and_fit(self, rows):
+        dealt.append(rows.rdd.getNumPartitions())
+        return fit(self, rows)
+
+    monkeypatch.setattr(RandomForestClassifier, "_fit", count_and_fit)
+    grid = (("maxDepth", (1, 3)), ("numTrees", (1,)))
+    best, points = training.MD.cross_validate(labelled_points, "random_forest", grid, "FOLD", folds=3, partitions=4)
+    assert dealt == [1] * 6 + [4]
+    assert points[0][-1] < points[1][-1]
+    assert training.MD.tree_summary(best) == (1, 2)
+
+
+def test_every_row_needs_a_fold(labelled_points):
+    grid = (("maxDepth", (1,)),)
+    for folds in (2, 4):
+        with pytest.raises(ValueError, match="fold"):
+            training.MD.cross_validate(labelled_points, "random_forest", grid, "FOLD", folds=folds, partitions=2)
